@@ -23,8 +23,10 @@ from skyledger.operators import (
     serving,
     silver as silver_ops,
 )
+from skyledger.plans import catalog
 from skyledger.plans.layers import Layers
-from skyledger.session import ensure_utc
+from skyledger.plans.refresh import Refresher
+from skyledger.session import ensure_utc, new_run_folder
 from skyledger.sources import tables
 from skyledger.operators.bronze import rejected_objects, bronze_rows
 
@@ -303,3 +305,38 @@ def approx_distinct_stations_hourly(spark: SparkSession, folder: str) -> DataFra
 
 def temperature_forecast_next_hour(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_next_hour(layers(spark, folder).silver)
+
+
+# stored layers --------------------------------------------------------------
+
+def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild every stored layer in a new run folder and publish gold."""
+    refresher = Refresher(spark, new_run_folder(spark, "refresh"))
+    return refresher.full_refresh(_landing(spark, folder))
+
+
+def catalog_publish(spark: SparkSession, folder: str) -> DataFrame:
+    refresher = Refresher(spark, new_run_folder(spark, "publish"), publish=False)
+    refresher.full_refresh(_landing(spark, folder))
+    return refresher.publish()
+
+
+def catalog_tables(spark: SparkSession, folder: str) -> DataFrame:
+    refresher = Refresher(spark, new_run_folder(spark, "catalog"))
+    refresher.full_refresh(_landing(spark, folder))
+    return catalog.published_tables(spark)
+
+
+LATE_CUTOFF = "2026-02-12 00:00:00"
+
+
+def late_arrival_refresh(spark: SparkSession, folder: str, cutoff: str = LATE_CUTOFF) -> DataFrame:
+    """Refresh on objects landed before ``cutoff``, then absorb the later ones."""
+    from pyspark.sql import functions as F
+
+    landing = _landing(spark, folder)
+    refresher = Refresher(spark, new_run_folder(spark, "late"))
+    at = F.to_timestamp(F.lit(cutoff))
+    refresher.full_refresh(landing.filter(F.col("landed_at") < at))
+    refresher.apply_new_objects(landing.filter(F.col("landed_at") >= at))
+    return refresher.anomalies()
