@@ -207,10 +207,21 @@ class Refresher:
     def apply_new_objects(self, landing: DataFrame, run: str | None = None) -> None:
         """Absorb newly landed objects into every layer (see the module notes)."""
         run = run or uuid.uuid4().hex[:12]
-        t = self.t
-        if not storage.layer_exists(self.spark, t.path("silver")):
+        if not storage.layer_exists(self.spark, self.t.path("silver")):
             self.full_refresh(landing)
             return
+        scope = self.ingest_bronze(landing, run)
+        if scope is not None:
+            self._refresh_downstream(*scope, run=run)
+
+    def ingest_bronze(self, landing: DataFrame, run: str | None = None):
+        """Append the accepted rows of ``landing`` that bronze lacks, and record rejects.
+
+        Earlier bronze rows are never rewritten.  Returns the touched
+        ``(day, station)`` pairs and days, or None when nothing was read.
+        """
+        run = run or uuid.uuid4().hex[:12]
+        t = self.t
         parsed = bronze.parse_objects(landing)
         stage = t.staging(run, "parsed")
         storage.overwrite_table(parsed, stage, t.fmt)
@@ -224,8 +235,6 @@ class Refresher:
         # Reading days are few (bounded by the calendar), so they are listed
         # on the driver to prune partitions statically.
         days = [r[0] for r in touched.select("ingest_date").distinct().collect()]
-        if not days:
-            return
         in_days = self._in_days(days)
 
         # bronze and rejects: append what is not stored yet
@@ -240,6 +249,13 @@ class Refresher:
             .join(self.rejects().select("object_key"), "object_key", "left_anti")
         )
         storage.append_table(new_rejects, t.path("rejects"), t.fmt)
+        if not days:
+            return None
+        return touched, days
+
+    def _refresh_downstream(self, touched: DataFrame, days: list, run: str) -> None:
+        t = self.t
+        in_days = self._in_days(days)
 
         # silver and dead letter for the touched (day, station) pairs
         def in_touched(df: DataFrame) -> DataFrame:
