@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 # reader hands them back quoted when the field is read as text.
 _BARE_TOKENS = {'"NaN"': "NaN", '"Infinity"': "Infinity", '"-Infinity"': "-Infinity"}
 
-DEFAULTS = {"string": F.lit(""), "double": F.lit(0.0), "int": F.lit(0)}
+DEFAULTS = {"string": "", "double": 0.0, "int": 0}
 
 
 def unquote_token(raw: Column) -> Column:
@@ -50,7 +50,7 @@ def typed_value(raw: Column, kind: str) -> Column:
             F.try_to_timestamp(raw)
         )
     parsed = as_double(raw) if kind == "double" else as_int(raw)
-    return F.when(is_blank(raw), DEFAULTS[kind]).otherwise(parsed)
+    return F.when(is_blank(raw), F.lit(DEFAULTS[kind])).otherwise(parsed)
 
 
 def coerce_failed(raw: Column, kind: str) -> Column:
