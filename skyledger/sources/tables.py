@@ -15,15 +15,29 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a thinly split input at least one partition per core.
+
+    Parsing JSON bodies is the CPU-heavy first step.  A large input arrives
+    in many file splits and is left alone; a table stored as a few large row
+    groups would otherwise be parsed by a few tasks, so it is spread
+    round-robin before parsing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def landing_files(spark: SparkSession, folder: str) -> DataFrame:
     """Landing objects: object_key, body, size_bytes, landed_at."""
-    return read_table(spark, folder, "landing_files").select(
-        "object_key", "body", "size_bytes", "landed_at"
+    return spread(
+        read_table(spark, folder, "landing_files").select("object_key", "body", "size_bytes", "landed_at")
     )
 
 
 def api_responses(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "api_responses")
+    return spread(read_table(spark, folder, "api_responses"))
 
 
 def stations(spark: SparkSession, folder: str) -> DataFrame:
