@@ -1,4 +1,4 @@
-"""Rule parameters.  The defaults are the pipeline's published behaviour."""
+"""Rule parameters.  The defaults are the pipeline's standard rules."""
 
 from __future__ import annotations
 
@@ -58,7 +58,7 @@ class ComfortRules:
 class HeatIndexRule:
     """The pipeline's simplified heat index: t + 0.33*h/100 - 4 when hot and humid.
 
-    It is always a few degrees below t where it applies; kept as published.
+    It is always a few degrees below t where it applies; this is intended.
     """
 
     min_temperature: float = 27.0
