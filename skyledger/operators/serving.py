@@ -9,7 +9,8 @@ from skyledger.functions.features import round_half_away
 
 
 def hourly_sorted(hourly: DataFrame) -> DataFrame:
-    return hourly.orderBy("city_name", "hour_window")
+    """By city name and hour; stations sharing a name follow in id order."""
+    return hourly.orderBy("city_name", "hour_window", "city_id", "country")
 
 
 def hourly_preview(hourly: DataFrame, rows: int = 10) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from skyledger.schemas import READING_FIELDS
+
 LAYERS_SQL = (Path(__file__).with_name("layers.sql")).read_text()
 
 _R1 = "(CASE WHEN abs({x}) < 1e17 THEN CAST(ROUND(CAST({x} AS DECIMAL(38,10)), 1) AS DOUBLE) ELSE {x} END)"
@@ -47,7 +49,8 @@ SELECTS: dict[str, str] = {
     "gold_summary": """SELECT (SELECT count(*) FROM hourly) AS hourly_rows, (SELECT count(*) FROM anomalies) AS anomaly_rows,
         (SELECT CAST(count(*) FILTER (WHERE is_anomaly) AS BIGINT) FROM anomalies) AS flagged_rows, (SELECT count(*) FROM snapshot) AS snapshot_cities""",
     "flagged_anomalies": "SELECT city_name, event_timestamp, temperature_celsius, temp_z_score, anomaly_type FROM anomalies WHERE is_anomaly",
-    "hourly_sorted": "SELECT * FROM hourly ORDER BY city_name, hour_window",
+    "hourly_sorted": "SELECT * FROM hourly ORDER BY city_name, hour_window, city_id, country",
+    "hourly_preview": "SELECT * FROM hourly ORDER BY city_name, hour_window, city_id, country LIMIT 10",
     "current_conditions": "SELECT city_name, temperature_celsius, comfort_level, weather_description, is_daytime FROM snapshot ORDER BY city_name",
     "hottest_cities": "SELECT city_name, temperature_celsius, comfort_level, weather_description FROM snapshot ORDER BY temperature_celsius DESC",
     "hourly_dominant_mode": """SELECT city_id, city_name, country, hour_window,
@@ -150,6 +153,58 @@ SELECTS: dict[str, str] = {
       GROUP BY 1""",
 }
 
+def _coercion_select() -> str:
+    parts = []
+    for name, kind in READING_FIELDS:
+        t = f"json_type(doc, '$.{name}')"
+        v = f"json_extract_string(doc, '$.{name}')"
+        checks = [("missing", f"{t} IS NULL"), ("null", f"{t} = 'NULL'"), ("empty", f"{t} = 'VARCHAR' AND {v} = ''")]
+        if kind in ("double", "int"):
+            num = f"TRY_CAST({v} AS DOUBLE)"
+            checks.append(("numeric_text", f"{t} = 'VARCHAR' AND {v} <> '' AND {num} IS NOT NULL"))
+            checks.append(("nan", f"isnan({num})"))
+            if kind == "int":
+                checks.append(("fraction_truncated", f"NOT isnan({num}) AND {num} <> floor({num})"))
+        for label, cond in checks:
+            parts.append(
+                f"SELECT '{name}' AS field, '{label}' AS kind, object_key FROM accepted WHERE COALESCE({cond}, false)"
+            )
+    return (
+        "accepted AS (SELECT DISTINCT object_key, doc FROM parsed WHERE NOT rejected)\n"
+        "SELECT field, kind, CAST(count(DISTINCT object_key) AS BIGINT) AS objects FROM (\n  "
+        + "\n  UNION ALL ".join(parts)
+        + "\n) GROUP BY field, kind"
+    )
+
+
+_KNOWN_KEYS = ", ".join(f"'{n}'" for n, _ in READING_FIELDS) + ", 'source_file'"
+
+SELECTS["unknown_field_report"] = f"""SELECT field, CAST(count(DISTINCT object_key) AS BIGINT) AS objects FROM (
+      SELECT object_key, unnest(json_keys(doc)) AS field FROM parsed WHERE NOT rejected)
+    WHERE field NOT IN ({_KNOWN_KEYS}) GROUP BY field"""
+
+SELECTS["full_refresh"] = """SELECT * FROM (VALUES
+    ('bronze', (SELECT count(*) FROM bronze)), ('rejects', (SELECT count(*) FROM rejects)),
+    ('silver', (SELECT count(*) FROM silver)), ('dead_letter', (SELECT count(*) FROM dead_letter)),
+    ('hourly', (SELECT count(*) FROM hourly)), ('anomalies', (SELECT count(*) FROM anomalies)),
+    ('snapshot', (SELECT count(*) FROM snapshot))) AS t(layer, row_count)"""
+
+SELECTS["catalog_publish"] = """SELECT * FROM (VALUES
+    ('hourly', (SELECT count(*) FROM hourly)), ('anomalies', (SELECT count(*) FROM anomalies)),
+    ('snapshot', (SELECT count(*) FROM snapshot))) AS t(table_name, row_count)"""
+
+SELECTS["stream_anomaly_alerts"] = """SELECT city_id, source_file, event_timestamp, temperature_celsius, temp_z_score, anomaly_type
+    FROM anomalies WHERE is_anomaly"""
+
+# Same statement as another job whose final table it must equal.
+SAME_AS = {
+    "stream_ingest": "bronze_load",
+    "late_arrival_refresh": "gold_anomalies",
+    "stream_silver": "silver_refresh",
+    "stream_hourly_rollup": "gold_hourly",
+    "stream_latest_snapshot": "gold_snapshot",
+}
+
 # Jobs over the provider responses and the registry, not the landing layers.
 STANDALONE: dict[str, str] = {
     "poll_success_rate": """SELECT station_id, CAST(timezone('UTC', requested_at) AS DATE) AS request_date, CAST(count(*) AS BIGINT) AS requests,
@@ -166,12 +221,66 @@ STANDALONE: dict[str, str] = {
 }
 
 
+_PAYLOAD = {
+    "lat": "$.coord.lat", "lon": "$.coord.lon", "temp": "$.main.temp", "feels_like": "$.main.feels_like",
+    "temp_min": "$.main.temp_min", "temp_max": "$.main.temp_max", "humidity": "$.main.humidity",
+    "pressure": "$.main.pressure", "speed": "$.wind.speed", "clouds": "$.clouds.all",
+    "country": "$.sys.country", "sunrise": "$.sys.sunrise", "sunset": "$.sys.sunset", "dt": "$.dt",
+}
+
+STANDALONE["poll_to_landing"] = """WITH r AS (
+    SELECT request_id, station_id, timezone('UTC', requested_at) AS requested_at, http_status,
+      CASE WHEN http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS doc
+    FROM api_responses
+  ),
+  p AS (
+    SELECT r.*, s.station_name, """ + ", ".join(
+    f"json_extract(doc, '{path}') AS j_{k}" for k, path in _PAYLOAD.items()
+) + """, json_extract(doc, '$.weather[0]') AS w0, json_extract(doc, '$.visibility') AS j_vis,
+      json_extract(doc, '$.wind.deg') AS j_deg, json_extract(doc, '$.wind.gust') AS j_gust,
+      json_extract(doc, '$.rain.1h') AS j_rain, json_extract(doc, '$.snow.1h') AS j_snow
+    FROM r JOIN stations s USING (station_id)
+    WHERE doc IS NOT NULL
+  )
+  SELECT request_id AS ingestion_id, station_id AS city_id, station_name AS city_name,
+    json_extract_string(j_country, '$') AS country,
+    CAST(j_lat AS DOUBLE) AS latitude, CAST(j_lon AS DOUBLE) AS longitude,
+    CAST(j_temp AS DOUBLE) AS temperature_celsius, CAST(j_feels_like AS DOUBLE) AS feels_like_celsius,
+    CAST(j_temp_min AS DOUBLE) AS temp_min, CAST(j_temp_max AS DOUBLE) AS temp_max,
+    CAST(trunc(CAST(j_humidity AS DOUBLE)) AS INTEGER) AS humidity_pct,
+    CAST(trunc(CAST(j_pressure AS DOUBLE)) AS INTEGER) AS pressure_hpa,
+    CAST(trunc(COALESCE(CAST(j_vis AS DOUBLE), 0)) AS INTEGER) AS visibility_meters,
+    CAST(trunc(CAST(j_clouds AS DOUBLE)) AS INTEGER) AS cloud_cover_pct,
+    CAST(j_speed AS DOUBLE) AS wind_speed_mps,
+    CAST(trunc(COALESCE(CAST(j_deg AS DOUBLE), 0)) AS INTEGER) AS wind_direction_deg,
+    COALESCE(CAST(j_gust AS DOUBLE), 0.0) AS wind_gust_mps,
+    COALESCE(CAST(j_rain AS DOUBLE), 0.0) AS rain_1h_mm, COALESCE(CAST(j_snow AS DOUBLE), 0.0) AS snow_1h_mm,
+    json_extract_string(w0, '$.main') AS weather_main, json_extract_string(w0, '$.description') AS weather_description,
+    json_extract_string(w0, '$.icon') AS weather_icon,
+    timezone('UTC', to_timestamp(CAST(j_sunrise AS BIGINT))) AS sunrise_utc,
+    timezone('UTC', to_timestamp(CAST(j_sunset AS BIGINT))) AS sunset_utc,
+    requested_at AS event_timestamp, timezone('UTC', to_timestamp(CAST(j_dt AS BIGINT))) AS api_dt
+  FROM p
+  WHERE """ + " AND ".join(f"j_{k} IS NOT NULL AND json_type(j_{k}) <> 'NULL'" for k in _PAYLOAD) + """
+    AND w0 IS NOT NULL"""
+
+STANDALONE["catalog_tables"] = "SELECT * FROM (VALUES ('anomalies'), ('hourly'), ('snapshot')) AS t(table_name)"
+
+
 def statement(name: str) -> str:
     """The complete DuckDB statement for one job."""
+    name = SAME_AS.get(name, name)
     if name in STANDALONE:
         return STANDALONE[name]
+    if name == "coercion_report":
+        return LAYERS_SQL.rstrip() + ",\n" + _coercion_select()
     return LAYERS_SQL + SELECTS[name]
 
 
+# Jobs whose statement leaves out a free-text column are compared on the
+# remaining columns in the tests only.
+FREE_TEXT = {"corrupt_file_rejects"}
+
+
 def names() -> list[str]:
-    return sorted(set(SELECTS) | set(STANDALONE))
+    return sorted(set(SELECTS) | set(STANDALONE) | {"coercion_report"} | set(SAME_AS))

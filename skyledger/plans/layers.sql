@@ -7,7 +7,7 @@ WITH objects AS (
   FROM landing_files
 ),
 parsed AS (
-  SELECT object_key, size_bytes, landed_at, body,
+  SELECT object_key, size_bytes, landed_at, body, doc,
     COALESCE(json_extract_string(doc, '$.ingestion_id'), '') AS ingestion_id,
     COALESCE(json_extract_string(doc, '$.city_id'), '') AS city_id,
     NULLIF(COALESCE(json_extract_string(doc, '$.city_name'), ''), '') AS city_name,

@@ -61,12 +61,17 @@ def test_scan_reads_only_needed_columns(spark, sf_small):
     assert "ReadSchema: struct<station_id:string,requested_at:timestamp,http_status:int>" in plan
 
 
-@pytest.mark.parametrize("name", layer_sql.names())
+# Jobs that write tables are checked in test_refresh; streams run outside this suite.
+_STORED = {"full_refresh", "catalog_publish", "catalog_tables", "late_arrival_refresh"}
+IN_MEMORY = [n for n in layer_sql.names() if hasattr(jobs, n) and n not in _STORED]
+
+
+@pytest.mark.parametrize("name", IN_MEMORY)
 def test_matches_duckdb_statement(spark, odd_dir, name):
     df = getattr(jobs, name)(spark, odd_dir)
     cols, expected = duckdb_rows(odd_dir, layer_sql.statement(name))
     got = [tuple(r) for r in df.collect()]
-    if name == "corrupt_file_rejects":  # the reason wording is free text
+    if name in layer_sql.FREE_TEXT:  # the reason wording is free text
         got, expected = [r[:3] for r in got], [r[:3] for r in expected]
     assert df.columns == cols
     ok, msg = rows_match(got, expected, rel=1e-7, abs_tol=1e-7)
