@@ -340,3 +340,11 @@ def late_arrival_refresh(spark: SparkSession, folder: str, cutoff: str = LATE_CU
     refresher.full_refresh(landing.filter(F.col("landed_at") < at))
     refresher.apply_new_objects(landing.filter(F.col("landed_at") >= at))
     return refresher.anomalies()
+
+
+def station_daily_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.station_daily_extremes(layers(spark, folder).silver)
+
+
+def country_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.country_hourly_rollup(layers(spark, folder).silver)

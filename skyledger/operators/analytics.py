@@ -179,3 +179,34 @@ def approx_distinct_stations_hourly(silver: DataFrame, rsd: float = 0.01) -> Dat
         F.count(F.lit(1)).alias("readings"),
         F.approx_count_distinct("city_id", rsd).alias("stations"),
     )
+
+
+def station_daily_extremes(silver: DataFrame) -> DataFrame:
+    """Per station and day, the hottest and the coldest valid reading and when they happened.
+
+    Ties go to the earlier reading.  ``max_by``/``min_by`` keep the aggregate
+    map-side combinable, so no per-station sort is needed.
+    """
+    t = F.col("temperature_celsius")
+    hottest_key = F.struct(t.alias("t"), (-F.unix_micros("event_timestamp")).alias("e"))
+    coldest_key = F.struct(t.alias("t"), F.unix_micros("event_timestamp").alias("e"))
+    return silver.groupBy("city_id", "ingest_date").agg(
+        F.max(t).alias("max_temp"),
+        F.max_by("event_timestamp", hottest_key).alias("max_temp_at"),
+        F.min(t).alias("min_temp"),
+        F.min_by("event_timestamp", coldest_key).alias("min_temp_at"),
+        F.count(F.lit(1)).alias("readings"),
+    )
+
+
+def country_hourly_rollup(silver: DataFrame) -> DataFrame:
+    """Per country and UTC hour: readings, reporting stations and temperature summary."""
+    t = F.col("temperature_celsius")
+    return silver.groupBy("country", hour_start().alias("hour_window")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_distinct("city_id").alias("stations"),
+        F.avg(t).alias("avg_temp"),
+        F.min(t).alias("min_temp"),
+        F.max(t).alias("max_temp"),
+        F.sum("rain_1h_mm").alias("total_rain_mm"),
+    )

@@ -196,6 +196,19 @@ SELECTS["catalog_publish"] = """SELECT * FROM (VALUES
 SELECTS["stream_anomaly_alerts"] = """SELECT city_id, source_file, event_timestamp, temperature_celsius, temp_z_score, anomaly_type
     FROM anomalies WHERE is_anomaly"""
 
+SELECTS["station_daily_extremes"] = """SELECT city_id, ingest_date, max(temperature_celsius) AS max_temp,
+      arg_max(event_timestamp, struct_pack(t := temperature_celsius, e := -epoch_us(event_timestamp))) AS max_temp_at,
+      min(temperature_celsius) AS min_temp,
+      arg_min(event_timestamp, struct_pack(t := temperature_celsius, e := epoch_us(event_timestamp))) AS min_temp_at,
+      CAST(count(*) AS BIGINT) AS readings
+    FROM silver GROUP BY city_id, ingest_date"""
+
+SELECTS["country_hourly_rollup"] = """SELECT country, date_trunc('hour', event_timestamp) AS hour_window,
+      CAST(count(*) AS BIGINT) AS readings, CAST(count(DISTINCT city_id) AS BIGINT) AS stations,
+      avg(temperature_celsius) AS avg_temp, min(temperature_celsius) AS min_temp,
+      max(temperature_celsius) AS max_temp, sum(rain_1h_mm) AS total_rain_mm
+    FROM silver GROUP BY 1, 2"""
+
 # Same statement as another job whose final table it must equal.
 SAME_AS = {
     "stream_ingest": "bronze_load",
@@ -203,6 +216,7 @@ SAME_AS = {
     "stream_silver": "silver_refresh",
     "stream_hourly_rollup": "gold_hourly",
     "stream_latest_snapshot": "gold_snapshot",
+    "stream_dead_letter": "dead_letter_rows",
 }
 
 # Jobs over the provider responses and the registry, not the landing layers.

@@ -15,7 +15,10 @@ their rows to bronze, then recomputes only what they can change:
   the rolling baseline of up to 1,440 later readings of its station);
 * the latest-reading state of the touched stations.
 
-Partitions are replaced with dynamic partition overwrite from a staged copy.
+The touched sets are joined without a broadcast hint: they grow with the
+batch, so the planner broadcasts them only when their measured size is under
+the broadcast threshold.  Partitions are replaced with dynamic partition
+overwrite from a staged copy.
 When a replaced partition would become empty, the table is rewritten whole
 instead, so no stale partition survives.  Replaying the same objects is a
 no-op: keys already in bronze are not appended again, and the recomputation
@@ -259,10 +262,10 @@ class Refresher:
 
         # silver and dead letter for the touched (day, station) pairs
         def in_touched(df: DataFrame) -> DataFrame:
-            return df.filter(in_days).join(F.broadcast(touched), _day_station(df, touched), "left_semi")
+            return df.filter(in_days).join(touched, _day_station(df, touched), "left_semi")
 
         def outside_touched(df: DataFrame) -> DataFrame:
-            return df.join(F.broadcast(touched), _day_station(df, touched), "left_anti")
+            return df.join(touched, _day_station(df, touched), "left_anti")
 
         kept = silver.validated(dedup.minute_winners(in_touched(self.bronze())), self.cfg)
         storage.overwrite_table(kept, t.staging(run, "kept"), t.fmt)
@@ -279,7 +282,7 @@ class Refresher:
         parts = changed.select(*SILVER_PARTITIONS).distinct()
         kept_old = (
             old_silver.filter(in_days)
-            .join(F.broadcast(parts), SILVER_PARTITIONS, "left_semi")
+            .join(parts, SILVER_PARTITIONS, "left_semi")
             .transform(outside_touched)
         )
         self._replace(
@@ -297,27 +300,27 @@ class Refresher:
         names = changed.select("city_name").distinct()
         stations = changed.select("city_id").distinct()
         s = self.silver()
-        hourly_rows = hourly.hourly_rollup(s.join(F.broadcast(names), "city_name", "left_semi"))
+        hourly_rows = hourly.hourly_rollup(s.join(names, "city_name", "left_semi"))
         self._replace(
             "hourly", hourly_rows, GOLD_PARTITIONS, names,
             whole=lambda: hourly.hourly_rollup(self.silver()), run=run,
         )
         # every name a changed station uses, so all its re-scored rows are rewritten
         anomaly_names = (
-            s.join(F.broadcast(stations), "city_id", "left_semi").select("city_name").unionByName(names).distinct()
+            s.join(stations, "city_id", "left_semi").select("city_name").unionByName(names).distinct()
         )
-        scope_ids = s.join(F.broadcast(anomaly_names), "city_name", "left_semi").select("city_id").distinct()
+        scope_ids = s.join(anomaly_names, "city_name", "left_semi").select("city_id").distinct()
         rescored = anomalies.flag_anomalies(
-            s.join(F.broadcast(scope_ids), "city_id", "left_semi"), self.cfg.anomaly
-        ).join(F.broadcast(anomaly_names), "city_name", "left_semi")
+            s.join(scope_ids, "city_id", "left_semi"), self.cfg.anomaly
+        ).join(anomaly_names, "city_name", "left_semi")
         self._replace(
             "anomalies", rescored, GOLD_PARTITIONS, anomaly_names,
             whole=lambda: anomalies.flag_anomalies(self.silver(), self.cfg.anomaly), run=run,
         )
-        latest = snapshot.latest_per_station(s.join(F.broadcast(stations), "city_id", "left_semi"))
+        latest = snapshot.latest_per_station(s.join(stations, "city_id", "left_semi"))
         state = (
             self.snapshot_state()
-            .join(F.broadcast(stations), "city_id", "left_anti")
+            .join(stations, "city_id", "left_anti")
             .unionByName(latest.select(*_SNAPSHOT_STATE_COLUMNS))
         )
         self._stage_and_overwrite("snapshot_state", state, run)
