@@ -23,10 +23,12 @@ def spread(df: DataFrame) -> DataFrame:
     groups would otherwise be parsed by a few tasks, so it is spread
     round-robin before parsing.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the input's own splits
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def landing_files(spark: SparkSession, folder: str) -> DataFrame:
