@@ -149,14 +149,14 @@ def silver_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    L = layers(spark, folder)
+    L = layers(spark, folder).materialized()
     return metrics.layer_reconciliation(
         L.bronze, L.dropped, L.silver, L.dead_letter, L.hourly, L.anomalies
     )
 
 
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    L = layers(spark, folder)
+    L = layers(spark, folder).materialized()
     return metrics.data_quality_report(L.bronze, L.dropped, L.silver, L.dead_letter)
 
 
@@ -175,7 +175,7 @@ def gold_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_summary(spark: SparkSession, folder: str) -> DataFrame:
-    L = layers(spark, folder)
+    L = layers(spark, folder).materialized()
     return metrics.gold_summary(L.hourly, L.anomalies, L.snapshot)
 
 

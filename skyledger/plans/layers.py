@@ -24,6 +24,24 @@ class Layers:
     stored_bronze: DataFrame | None = None
     stored_silver: DataFrame | None = None
 
+    def materialized(self) -> "Layers":
+        """The same layers over a checkpointed copy of the parsed bronze rows.
+
+        Queries that compare several layers derive each in its own branch of
+        one plan; checkpointing the parsed rows (to the session's checkpoint
+        folder) makes the landing objects parse once for all branches.
+        """
+        if self.stored_bronze is not None:
+            return self
+        from skyledger.session import shared_root
+
+        shared_root(self.landing.sparkSession)
+        parsed = self.bronze_candidates.checkpoint(eager=True)
+        out = Layers(landing=self.landing, cfg=self.cfg)
+        out.__dict__["bronze_candidates"] = parsed
+        out.__dict__["bronze"] = parsed.distinct()
+        return out
+
     @classmethod
     def from_tables(cls, bronze_df: DataFrame | None = None, silver_df: DataFrame | None = None,
                     cfg: config.PipelineConfig = config.DEFAULT) -> "Layers":
