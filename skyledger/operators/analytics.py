@@ -90,15 +90,26 @@ def heat_index_top_readings(silver: DataFrame, k: int = 3) -> DataFrame:
 
 
 def city_hourly_temperature_rank(hourly: DataFrame) -> DataFrame:
-    w = Window.partitionBy("hour_window").orderBy(F.col("avg_temp").desc())
-    return hourly.select(
-        "city_id",
-        "city_name",
-        "country",
+    """Rank = 1 + rows of the same hour with a strictly higher mean temperature.
+
+    Ranking every station of an hour in one window partition would put all
+    stations of that hour in one task.  Hourly means are rounded to two
+    places, so an hour has few distinct values: the ranks are computed over
+    (hour, value) counts and joined back, and the window only ever holds one
+    row per distinct value.
+    """
+    counts = hourly.groupBy("hour_window", "avg_temp").agg(F.count(F.lit(1)).alias("_n"))
+    higher = Window.partitionBy("hour_window").orderBy(F.col("avg_temp").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    ranks = counts.select(
         "hour_window",
         "avg_temp",
-        F.rank().over(w).cast("int").alias("temp_rank"),
+        (F.coalesce(F.sum("_n").over(higher), F.lit(0)) + 1).cast("int").alias("temp_rank"),
     )
+    return hourly.select("city_id", "city_name", "country", "hour_window", "avg_temp").join(
+        ranks, ["hour_window", "avg_temp"]
+    ).select("city_id", "city_name", "country", "hour_window", "avg_temp", "temp_rank")
 
 
 def anomaly_hourly_counts(anomalies: DataFrame) -> DataFrame:

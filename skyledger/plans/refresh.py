@@ -300,11 +300,16 @@ class Refresher:
         names = changed.select("city_name").distinct()
         stations = changed.select("city_id").distinct()
         s = self.silver()
+        # Gold is derived from silver and never from itself, so its partitions
+        # are replaced straight from the computed rows.  A name left without
+        # silver rows would leave a stale partition, so then the table is
+        # rewritten whole.
+        emptied = names.join(s.select("city_name").distinct(), "city_name", "left_anti").limit(1).count() > 0
         hourly_rows = hourly.hourly_rollup(s.join(names, "city_name", "left_semi"))
-        self._replace(
-            "hourly", hourly_rows, GOLD_PARTITIONS, names,
-            whole=lambda: hourly.hourly_rollup(self.silver()), run=run,
-        )
+        if emptied:
+            storage.overwrite_partitioned(hourly.hourly_rollup(s), t.path("hourly"), GOLD_PARTITIONS, t.fmt)
+        else:
+            storage.replace_partitions(hourly_rows, t.path("hourly"), GOLD_PARTITIONS, t.fmt)
         # every name a changed station uses, so all its re-scored rows are rewritten
         anomaly_names = (
             s.join(stations, "city_id", "left_semi").select("city_name").unionByName(names).distinct()
@@ -313,10 +318,12 @@ class Refresher:
         rescored = anomalies.flag_anomalies(
             s.join(scope_ids, "city_id", "left_semi"), self.cfg.anomaly
         ).join(anomaly_names, "city_name", "left_semi")
-        self._replace(
-            "anomalies", rescored, GOLD_PARTITIONS, anomaly_names,
-            whole=lambda: anomalies.flag_anomalies(self.silver(), self.cfg.anomaly), run=run,
-        )
+        if emptied:
+            storage.overwrite_partitioned(
+                anomalies.flag_anomalies(s, self.cfg.anomaly), t.path("anomalies"), GOLD_PARTITIONS, t.fmt
+            )
+        else:
+            storage.replace_partitions(rescored, t.path("anomalies"), GOLD_PARTITIONS, t.fmt)
         latest = snapshot.latest_per_station(s.join(stations, "city_id", "left_semi"))
         state = (
             self.snapshot_state()

@@ -58,3 +58,29 @@ def test_late_arrivals_equal_full_rebuild(spark, sf_medium):
     _same(r.hourly(), L.hourly)
     _same(r.anomalies(), L.anomalies)
     _same(r.snapshot(), L.snapshot)
+
+
+def test_superseded_name_variant_leaves_no_stale_partition(spark):
+    import datetime as dt
+
+    from tests.helpers import body, landing
+
+    def objs(specs):
+        return landing(spark, {
+            key: body(ingestion_id=key, city_name=name, temperature_celsius=temp,
+                      event_timestamp=dt.datetime(2026, 2, 2, 10, minute, sec).isoformat() + "+00:00")
+            for key, name, minute, sec, temp in specs
+        })
+
+    # The only reading under the trailing-space variant is replaced by a newer one in its minute.
+    early = objs([("a", "London ", 0, 5, 11.0), ("b", "London", 1, 5, 12.0)])
+    late = objs([("c", "London", 0, 55, 13.0)])
+    r = Refresher(spark, _root(spark, "variant"), gold_schema="weather_gold_variant")
+    r.full_refresh(early)
+    assert {x.city_name for x in r.hourly().collect()} == {"London ", "London"}
+    r.apply_new_objects(late)
+    batch = jobs.Layers(early.unionByName(late))
+    _same(r.silver(), batch.silver)
+    _same(r.hourly(), batch.hourly)
+    _same(r.anomalies(), batch.anomalies)
+    assert {x.city_name for x in r.hourly().collect()} == {"London"}
