@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.operators import (
     analytics,
     anomalies,
-    dedup,
     forecast,
     hourly,
     landing_reports,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skyledger.functions import coerce
 from skyledger.operators.bronze import parse_objects
 from skyledger.schemas import INTEGER_FIELDS, NUMERIC_FIELDS, READING_FIELDS, READING_NAMES
 
@@ -59,7 +60,7 @@ def coercion_report(landing: DataFrame) -> DataFrame:
             ("empty", value == F.lit("")),
         ]
         if kind in ("double", "int"):
-            number = F.when(value.isin('"NaN"', '"Infinity"', '"-Infinity"'), F.regexp_replace(value, '"', "")).otherwise(value).try_cast("double")
+            number = coerce.as_double(value)
             as_text = value.isNotNull() & (value != "") & F.col("_num")[name].isNull() & number.isNotNull()
             entries.append(("numeric_text", as_text))
             entries.append(("nan", F.isnan(number)))
@@ -68,7 +69,8 @@ def coercion_report(landing: DataFrame) -> DataFrame:
                     ("fraction_truncated", ~F.isnan(number) & (number != F.floor(number)))
                 )
         for label, cond in entries:
-            kinds.append(F.when(F.coalesce(cond, F.lit(False)), F.struct(F.lit(name).alias("field"), F.lit(label).alias("kind"))))
+            tag = F.struct(F.lit(name).alias("field"), F.lit(label).alias("kind"))
+            kinds.append(F.when(F.coalesce(cond, F.lit(False)), tag))
     flags = objs.select("object_key", F.explode(F.array_compact(F.array(*kinds))).alias("_k"))
     return flags.groupBy(F.col("_k.field").alias("field"), F.col("_k.kind").alias("kind")).agg(
         F.count_distinct("object_key").alias("objects")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.features import minute_start
@@ -51,16 +51,16 @@ def measures_as_rows(measures: dict[str, tuple[DataFrame, Column]]) -> DataFrame
 
 
 def dedup_counts(bronze: DataFrame) -> DataFrame:
-    """Rows before the minute dedup, rows kept, and duplicates removed, in one pass."""
-    w = Window.partitionBy("city_id", minute_start()).orderBy(
-        F.col("event_timestamp").desc_nulls_last(),
-        F.col("ingestion_id").desc_nulls_last(),
-        F.col("source_file").desc_nulls_last(),
-    )
-    ranked = bronze.select((F.row_number().over(w) == 1).alias("_kept"))
-    return ranked.agg(
-        F.count(F.lit(1)).alias("rows_before"),
-        F.count_if("_kept").alias("rows_kept"),
+    """Rows before the minute dedup, rows kept, and duplicates removed.
+
+    Dedup keeps one row per (station, minute) group, NULL-time rows forming
+    one group per station, so the kept count is the number of groups: a
+    hash aggregate with map-side combining, no ranking needed.
+    """
+    groups = bronze.groupBy("city_id", minute_start().alias("_minute")).agg(F.count(F.lit(1)).alias("_n"))
+    return groups.agg(
+        F.sum("_n").cast("bigint").alias("rows_before"),
+        F.count(F.lit(1)).alias("rows_kept"),
     ).withColumn("duplicates_removed", F.col("rows_before") - F.col("rows_kept"))
 
 
@@ -72,11 +72,12 @@ def validity_counts(kept: DataFrame) -> DataFrame:
 
 
 def _tagged(df: DataFrame, key: Column, layer: str, n: Column | None = None) -> DataFrame:
+    """Rows of one layer as (key, layer, count, station) ledger entries."""
     return df.select(
         key.alias("_key"),
         F.lit(layer).alias("_layer"),
         (n if n is not None else F.lit(1)).cast("bigint").alias("_n"),
-        F.col("city_id").alias("_station") if "city_id" in df.columns else F.lit(None).cast("string").alias("_station"),
+        F.col("city_id").alias("_station"),
     )
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from skyledger import config
 from skyledger.operators import anomalies, hourly, serving, silver, snapshot

@@ -77,7 +77,6 @@ def test_approx_quantiles_within_rank_tolerance(spark, sf_medium):
 
 def test_approx_distinct_stations_within_five_percent(spark, sf_medium):
     silver = jobs.silver_refresh(spark, sf_medium)
-    exact = {r[0]: r[1] for r in silver.groupBy("ingest_date", "ingest_hour").count().collect()} if False else None
     from pyspark.sql import functions as F
 
     truth = {r.h: r.n for r in silver.groupBy(F.date_trunc("hour", "event_timestamp").alias("h"))

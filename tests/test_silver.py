@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pytest
-from pyspark.sql import functions as F
 
 from skyledger.operators import dedup, silver
 from tests.helpers import bronze_frame, ts
