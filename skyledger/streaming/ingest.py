@@ -1,0 +1,76 @@
+"""Landing objects → bronze as two exactly-once file-sink streams.
+
+This is the bronze-only stream for large inputs.  Repeated listings of a
+key (identical copies, landing at the same time) are removed with
+``dropDuplicatesWithinWatermark`` on ``object_key`` under a landing-time
+watermark, so the deduplication state stays bounded by the horizon instead
+of growing with every key ever seen.  Accepted rows and rejects go to two
+Parquet file sinks; each commits its files through the sink's metadata log,
+so a restarted query neither loses nor repeats a batch, and readers of the
+table only see committed files.
+
+Event-time lateness plays no part: the watermark is on the landing time, and
+a reading that lands days after it was taken is ingested like any other.
+Copies must land within ``dedup_horizon`` of each other to be recognised.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from skyledger.operators import bronze
+from skyledger.schemas import BRONZE_COLUMNS
+
+
+def bronze_streams(landing_stream: DataFrame, dedup_horizon: str = "1 hour") -> tuple[DataFrame, DataFrame]:
+    """(accepted bronze rows, rejected objects) of a landing stream."""
+    unique = landing_stream.withWatermark("landed_at", dedup_horizon).dropDuplicatesWithinWatermark(
+        ["object_key"]
+    )
+    parsed = bronze.parse_objects(unique)
+    accepted = bronze.with_partition_columns(
+        parsed.filter(F.col("reject_reason").isNull()).withColumn("source_file", F.col("object_key"))
+    ).select(*BRONZE_COLUMNS)
+    rejects = parsed.filter(F.col("reject_reason").isNotNull()).select(
+        "object_key", "size_bytes", "landed_at", F.col("reject_reason").alias("reason")
+    )
+    return accepted, rejects
+
+
+def start_bronze_ingest(
+    landing_stream: DataFrame,
+    bronze_path: str,
+    rejects_path: str,
+    checkpoint: str,
+    dedup_horizon: str = "1 hour",
+    available_now: bool = True,
+) -> list[StreamingQuery]:
+    """Start the bronze and rejects sinks; returns both queries."""
+    accepted, rejects = bronze_streams(landing_stream, dedup_horizon)
+
+    def sink(df: DataFrame, path: str, name: str, partition_cols: list[str]):
+        writer = (
+            df.writeStream.format("parquet")
+            .option("checkpointLocation", f"{checkpoint}/{name}")
+            .outputMode("append")
+        )
+        if partition_cols:
+            writer = writer.partitionBy(*partition_cols)
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+        return writer.start(path)
+
+    return [
+        sink(accepted, bronze_path, "bronze", ["ingest_date", "city_name"]),
+        sink(rejects, rejects_path, "rejects", []),
+    ]
+
+
+def run_bronze_ingest(landing_stream: DataFrame, bronze_path: str, rejects_path: str, checkpoint: str,
+                      dedup_horizon: str = "1 hour") -> None:
+    """Ingest everything available now, then stop (one resumable run)."""
+    for query in start_bronze_ingest(landing_stream, bronze_path, rejects_path, checkpoint, dedup_horizon):
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
