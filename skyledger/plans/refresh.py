@@ -210,9 +210,15 @@ class Refresher:
     def apply_new_objects(self, landing: DataFrame, run: str | None = None) -> None:
         """Absorb newly landed objects into every layer (see the module notes)."""
         run = run or uuid.uuid4().hex[:12]
-        if not storage.layer_exists(self.spark, self.t.path("silver")):
+        if not storage.layer_exists(self.spark, self.t.path("bronze")):
             self.full_refresh(landing)
             return
+        if not storage.layer_exists(self.spark, self.t.path("silver")):
+            # Bronze exists (for example from a bronze-only stream) but no layer
+            # was derived from it yet: append, then build everything from bronze.
+            self.ingest_bronze(landing, run)
+            self._rebuild_from_bronze()
+            return
         scope = self.ingest_bronze(landing, run)
         if scope is not None:
             self._refresh_downstream(*scope, run=run)

@@ -54,3 +54,30 @@ def test_stream_restart_late_winner_and_repeated_key(spark):
     temps = sorted(r.temperature_celsius for r in stored.silver().collect())
     assert temps == [14.0, 30.0]
     assert [r.temperature_celsius for r in stored.dead_letter().collect()] == [999.9]
+
+
+def test_file_sink_ingest_dedups_copies_across_restart(spark):
+    from pyspark.sql import functions as F
+
+    from skyledger.operators import bronze
+    from skyledger.plans.refresh import BRONZE_SCHEMA
+    from skyledger.schemas import BRONZE_COLUMNS
+    from skyledger.sources import storage
+    from skyledger.streaming import ingest
+
+    root = f"{shared_root(spark)}/ingest-test-{uuid.uuid4().hex[:8]}"
+    first = _objects(spark, [("a", 0, 10, 12.0), ("b", 1, 10, 13.0)])
+    # "b" is listed again (an identical copy) next to a new object and a broken one.
+    broken = landing(spark, {"k/broken.json": "null"})
+    second = _objects(spark, [("b", 1, 10, 13.0), ("c", 2, 10, 14.0)]).unionByName(broken)
+    first.unionByName(_objects(spark, [("b", 1, 10, 13.0)])).write.parquet(f"{root}/_drop/part=0")
+    stream = lambda: pipeline.landing_drop_stream(spark, f"{root}/_drop", max_files_per_trigger=1)
+    ingest.run_bronze_ingest(stream(), f"{root}/bronze", f"{root}/rejects", f"{root}/_ckpt")
+    second.write.parquet(f"{root}/_drop/part=1")
+    ingest.run_bronze_ingest(stream(), f"{root}/bronze", f"{root}/rejects", f"{root}/_ckpt")
+    ingest.run_bronze_ingest(stream(), f"{root}/bronze", f"{root}/rejects", f"{root}/_ckpt")  # nothing new
+
+    stored = storage.read_layer(spark, f"{root}/bronze", BRONZE_SCHEMA).select(*BRONZE_COLUMNS)
+    _same(stored, bronze.bronze_rows(first.unionByName(second)))
+    rejects = storage.read_layer(spark, f"{root}/rejects").collect()
+    assert [r.object_key for r in rejects] == ["k/broken.json"]
