@@ -174,8 +174,7 @@ def gold_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_summary(spark: SparkSession, folder: str) -> DataFrame:
-    L = layers(spark, folder).materialized()
-    return metrics.gold_summary(L.hourly, L.anomalies, L.snapshot)
+    return metrics.gold_summary_in_one_pass(layers(spark, folder).anomalies)
 
 
 def flagged_anomalies(spark: SparkSession, folder: str) -> DataFrame:

@@ -144,7 +144,24 @@ def data_quality_report(
     return out.filter(F.col("bronze_rows") > 0)
 
 
+def gold_summary_in_one_pass(anomalies: DataFrame) -> DataFrame:
+    """Gold summary from the anomaly rows alone.
+
+    Every silver reading has one anomaly row, an hourly row exists for each
+    distinct (station, name, country, hour) and a snapshot row for each
+    station, so one aggregate over the anomaly rows yields all four counts.
+    """
+    hour_key = F.struct("city_id", "city_name", "country", F.date_trunc("hour", "event_timestamp"))
+    return anomalies.agg(
+        F.count_distinct(hour_key).alias("hourly_rows"),
+        F.count(F.lit(1)).alias("anomaly_rows"),
+        F.count_if(F.col("is_anomaly")).alias("flagged_rows"),
+        F.count_distinct("city_id").alias("snapshot_cities"),
+    )
+
+
 def gold_summary(hourly: DataFrame, anomalies: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Gold summary counted from the three gold tables (for stored tables)."""
     return one_row(
         {
             "hourly_rows": (hourly, F.count(F.lit(1))),

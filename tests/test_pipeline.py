@@ -93,3 +93,12 @@ def test_previews_show_distinct_real_rows(spark, sf_small):
     assert len(shown) == min(5, len(silver)) and set(shown) <= silver
     assert jobs.snapshot_preview(spark, sf_small).count() == min(20, jobs.gold_snapshot(spark, sf_small).count())
     assert jobs.flagged_preview(spark, sf_small).count() == min(10, jobs.flagged_anomalies(spark, sf_small).count())
+
+
+def test_one_pass_gold_summary_equals_table_counts(spark, odd_dir):
+    from skyledger.operators import metrics
+
+    L = jobs.layers(spark, odd_dir)
+    a = tuple(metrics.gold_summary(L.hourly, L.anomalies, L.snapshot).first())
+    b = tuple(metrics.gold_summary_in_one_pass(L.anomalies).first())
+    assert a == b
