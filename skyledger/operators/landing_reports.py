@@ -17,24 +17,35 @@ _NUMBER_TOKENS = T.StructType([T.StructField(n, T.DoubleType(), True) for n in N
 
 
 def accepted_objects(landing: DataFrame) -> DataFrame:
-    """The landing rows bronze accepts, with their body.
+    """The landing rows bronze accepts, as ``object_key`` and the body parsed to a text map.
 
-    Copies of a key are not removed here: the reports count distinct keys
-    in their final aggregate, so only small (key, flag) rows are shuffled.
+    The map holds each top-level key with its value as text, the same text
+    bronze loading reads, so it decides acceptance by the same rule without
+    a second parse.  It also keeps the numeric fields read as JSON numbers
+    (``_num``), which tells a number from numeric text.  Copies of a key are
+    not removed: the reports count distinct keys in their final aggregate.
     """
-    return (
-        parse_objects(landing, keep_body=True)
-        .filter(F.col("reject_reason").isNull())
-        .select("object_key", "body")
+    parsed = landing.select(
+        "object_key",
+        F.inline(
+            F.array(
+                F.struct(
+                    F.from_json("body", T.MapType(T.StringType(), T.StringType())).alias("_m"),
+                    F.from_json("body", _NUMBER_TOKENS).alias("_num"),
+                )
+            )
+        ),
     )
+    m = F.col("_m")
+    unreadable = [coerce.coerce_failed(m[n], k) for n, k in READING_FIELDS if k in ("double", "int")]
+    bad = unreadable[0]
+    for u in unreadable[1:]:
+        bad = bad | u
+    return parsed.filter(m.isNotNull() & ~bad)
 
 
 def unknown_field_report(landing: DataFrame) -> DataFrame:
-    objs = accepted_objects(landing).select(
-        "object_key",
-        F.map_keys(F.from_json("body", T.MapType(T.StringType(), T.StringType()))).alias("_keys"),
-    )
-    keys = objs.select("object_key", F.explode("_keys").alias("field"))
+    keys = accepted_objects(landing).select("object_key", F.explode(F.map_keys("_m")).alias("field"))
     return (
         keys.filter(~F.col("field").isin(_KNOWN_KEYS))
         .groupBy("field")
@@ -44,11 +55,7 @@ def unknown_field_report(landing: DataFrame) -> DataFrame:
 
 def coercion_report(landing: DataFrame) -> DataFrame:
     """Per reading field and kind of fix-up, how many accepted objects needed it."""
-    objs = accepted_objects(landing).select(
-        "object_key",
-        F.from_json("body", T.MapType(T.StringType(), T.StringType())).alias("_m"),
-        F.from_json("body", _NUMBER_TOKENS).alias("_num"),
-    )
+    objs = accepted_objects(landing)
     m = F.col("_m")
     kinds = []
     for name, kind in READING_FIELDS:
