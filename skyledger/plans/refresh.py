@@ -192,6 +192,18 @@ class Refresher:
             location=self.t.path(f"catalog/{self.gold_schema}.db"),
         )
 
+    def layer_reconciliation(self) -> DataFrame:
+        """Per station, the stored bronze rows traced through dedup, silver, dead letter and gold."""
+        b = self.bronze()
+        return metrics.layer_reconciliation(
+            b, dedup.dropped_readings(b), self.silver(), self.dead_letter(), self.hourly(), self.anomalies()
+        )
+
+    def data_quality_report(self) -> DataFrame:
+        """Per reading day, the stored bronze rows split into duplicates, invalid and clean rows."""
+        b = self.bronze()
+        return metrics.data_quality_report(b, dedup.dropped_readings(b), self.silver(), self.dead_letter())
+
     def layer_counts(self) -> DataFrame:
         one = F.count(F.lit(1))
         return metrics.measures_as_rows(

@@ -45,18 +45,28 @@ def start(
     cfg: config.PipelineConfig = config.DEFAULT,
     available_now: bool = True,
     fmt: str = storage.DEFAULT_FORMAT,
+    publish_every: int = 1,
 ) -> StreamingQuery:
-    """Start maintaining the tables under ``root`` from a landing stream."""
+    """Start maintaining the tables under ``root`` from a landing stream.
+
+    In ``layers`` mode gold is published to the catalog after every
+    ``publish_every``-th batch; publishing copies whole gold tables, so a
+    frequent trigger over large tables should publish less often.
+    """
     if mode not in ("bronze", "layers"):
         raise ValueError(f"unknown mode {mode!r}")
-    refresher = Refresher(spark, root, cfg, fmt=fmt, publish=(mode == "layers"))
+    if publish_every < 1:
+        raise ValueError("publish_every must be at least 1")
+    refresher = Refresher(spark, root, cfg, fmt=fmt, publish=False)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         run = f"batch-{batch_id}"
         if mode == "bronze":
             refresher.ingest_bronze(batch, run)
-        else:
-            refresher.apply_new_objects(batch, run)
+            return
+        refresher.apply_new_objects(batch, run)
+        if (batch_id + 1) % publish_every == 0:
+            refresher.publish()
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

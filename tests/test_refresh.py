@@ -83,3 +83,11 @@ def test_superseded_name_variant_leaves_no_stale_partition(spark):
     _same(r.hourly(), batch.hourly)
     _same(r.anomalies(), batch.anomalies)
     assert {x.city_name for x in r.hourly().collect()} == {"London"}
+
+
+def test_reconciliation_over_stored_tables(spark, sf_small):
+    r = Refresher(spark, _root(spark, "recon"), publish=False)
+    r.full_refresh(tables.landing_files(spark, sf_small))
+    _same(r.layer_reconciliation(), jobs.layer_reconciliation(spark, sf_small))
+    _same(r.data_quality_report(), jobs.data_quality_report(spark, sf_small))
+    assert all(row.balanced for row in r.layer_reconciliation().collect())
