@@ -38,26 +38,39 @@ def minute_winners(bronze: DataFrame) -> DataFrame:
 def dropped_readings(bronze: DataFrame) -> DataFrame:
     """Every distinct bronze row dedup drops, beside the row that won its minute.
 
+    The winner of each (station, minute) group is found with an aggregate
+    (``max_by`` over the ranking key), which combines map-side, so even a
+    group holding a large share of all rows never sits in one task.  Rows
+    are then joined to their group's winner; adaptive execution splits a hot
+    group's rows across tasks, since the winner side has one row per group.
     Identical copies of one object share a ``source_file``, so a copy of the
     winner is not a dropped reading and copies of a loser count once.
     """
-    w = _ranked_window()
-    ranked = bronze.select(
-        "source_file",
-        "city_id",
-        "event_timestamp",
-        minute_start().alias("minute_start"),
-        F.first("source_file").over(w).alias("kept_source_file"),
-        F.first("event_timestamp").over(w).alias("kept_event_timestamp"),
+    rows = bronze.select(
+        "source_file", "city_id", "event_timestamp", "ingestion_id", minute_start().alias("minute_start")
+    ).distinct()
+    rank_key = F.struct("event_timestamp", "ingestion_id", "source_file")
+    winners = rows.groupBy(F.col("city_id").alias("_w_city"), F.col("minute_start").alias("_w_minute")).agg(
+        F.max_by(
+            F.struct(
+                F.col("source_file").alias("kept_source_file"),
+                F.col("event_timestamp").alias("kept_event_timestamp"),
+            ),
+            rank_key,
+        ).alias("_w")
+    )
+    joined = rows.join(
+        winners,
+        (rows["city_id"] == winners["_w_city"]) & rows["minute_start"].eqNullSafe(winners["_w_minute"]),
     )
-    dropped = ranked.filter(F.col("source_file") != F.col("kept_source_file"))
-    return dropped.dropDuplicates(["city_id", "minute_start", "source_file"]).select(
+    dropped = joined.filter(F.col("source_file") != F.col("_w.kept_source_file"))
+    return dropped.select(
         "source_file",
-        "kept_source_file",
+        F.col("_w.kept_source_file").alias("kept_source_file"),
         "city_id",
         "minute_start",
         (
-            (F.unix_micros("kept_event_timestamp") - F.unix_micros("event_timestamp"))
+            (F.unix_micros("_w.kept_event_timestamp") - F.unix_micros("event_timestamp"))
             / F.lit(1_000_000.0)
         ).alias("seconds_before_kept"),
     )
