@@ -91,3 +91,19 @@ def test_reconciliation_over_stored_tables(spark, sf_small):
     _same(r.layer_reconciliation(), jobs.layer_reconciliation(spark, sf_small))
     _same(r.data_quality_report(), jobs.data_quality_report(spark, sf_small))
     assert all(row.balanced for row in r.layer_reconciliation().collect())
+
+
+def test_filters_reach_the_scans(spark, sf_small):
+    import datetime as dt
+
+    r = Refresher(spark, _root(spark, "prune"), publish=False)
+    landing = tables.landing_files(spark, sf_small)
+    r.full_refresh(landing)
+    day = r.silver().filter(F.col("ingest_date") == F.lit(dt.date(2026, 2, 3)))
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ingest_date" in plan and "2026-02-03" in plan
+    assert day.count() == r.silver().filter(F.col("ingest_date") == F.lit(dt.date(2026, 2, 3))).count()
+    late = tables.read_table(spark, sf_small, "landing_files").filter(
+        F.col("landed_at") >= F.to_timestamp(F.lit("2026-02-12 00:00:00"))
+    )
+    assert "PushedFilters: [IsNotNull(landed_at), GreaterThanOrEqual(landed_at" in late._jdf.queryExecution().executedPlan().toString()
