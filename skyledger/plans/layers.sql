@@ -30,10 +30,10 @@ parsed AS (
     COALESCE(json_extract_string(doc, '$.weather_main'), '') AS weather_main,
     COALESCE(json_extract_string(doc, '$.weather_description'), '') AS weather_description,
     COALESCE(json_extract_string(doc, '$.weather_icon'), '') AS weather_icon,
-    CASE WHEN json_extract_string(doc, '$.sunrise_utc') IS NULL OR json_extract_string(doc, '$.sunrise_utc') = '' THEN NULL ELSE timezone('UTC', TRY_CAST(json_extract_string(doc, '$.sunrise_utc') AS TIMESTAMPTZ)) END AS sunrise_utc,
-    CASE WHEN json_extract_string(doc, '$.sunset_utc') IS NULL OR json_extract_string(doc, '$.sunset_utc') = '' THEN NULL ELSE timezone('UTC', TRY_CAST(json_extract_string(doc, '$.sunset_utc') AS TIMESTAMPTZ)) END AS sunset_utc,
-    CASE WHEN json_extract_string(doc, '$.event_timestamp') IS NULL OR json_extract_string(doc, '$.event_timestamp') = '' THEN NULL ELSE timezone('UTC', TRY_CAST(json_extract_string(doc, '$.event_timestamp') AS TIMESTAMPTZ)) END AS event_timestamp,
-    CASE WHEN json_extract_string(doc, '$.api_dt') IS NULL OR json_extract_string(doc, '$.api_dt') = '' THEN NULL ELSE timezone('UTC', TRY_CAST(json_extract_string(doc, '$.api_dt') AS TIMESTAMPTZ)) END AS api_dt,
+    CASE WHEN json_extract_string(doc, '$.sunrise_utc') IS NULL OR json_extract_string(doc, '$.sunrise_utc') = '' THEN NULL ELSE timezone('UTC', CASE WHEN regexp_matches(json_extract_string(doc, '$.sunrise_utc'), '(Z|[+-][0-9]{2}:?[0-9]{2})$') THEN TRY_CAST(json_extract_string(doc, '$.sunrise_utc') AS TIMESTAMPTZ) ELSE TRY_CAST(json_extract_string(doc, '$.sunrise_utc') || '+00:00' AS TIMESTAMPTZ) END) END AS sunrise_utc,
+    CASE WHEN json_extract_string(doc, '$.sunset_utc') IS NULL OR json_extract_string(doc, '$.sunset_utc') = '' THEN NULL ELSE timezone('UTC', CASE WHEN regexp_matches(json_extract_string(doc, '$.sunset_utc'), '(Z|[+-][0-9]{2}:?[0-9]{2})$') THEN TRY_CAST(json_extract_string(doc, '$.sunset_utc') AS TIMESTAMPTZ) ELSE TRY_CAST(json_extract_string(doc, '$.sunset_utc') || '+00:00' AS TIMESTAMPTZ) END) END AS sunset_utc,
+    CASE WHEN json_extract_string(doc, '$.event_timestamp') IS NULL OR json_extract_string(doc, '$.event_timestamp') = '' THEN NULL ELSE timezone('UTC', CASE WHEN regexp_matches(json_extract_string(doc, '$.event_timestamp'), '(Z|[+-][0-9]{2}:?[0-9]{2})$') THEN TRY_CAST(json_extract_string(doc, '$.event_timestamp') AS TIMESTAMPTZ) ELSE TRY_CAST(json_extract_string(doc, '$.event_timestamp') || '+00:00' AS TIMESTAMPTZ) END) END AS event_timestamp,
+    CASE WHEN json_extract_string(doc, '$.api_dt') IS NULL OR json_extract_string(doc, '$.api_dt') = '' THEN NULL ELSE timezone('UTC', CASE WHEN regexp_matches(json_extract_string(doc, '$.api_dt'), '(Z|[+-][0-9]{2}:?[0-9]{2})$') THEN TRY_CAST(json_extract_string(doc, '$.api_dt') AS TIMESTAMPTZ) ELSE TRY_CAST(json_extract_string(doc, '$.api_dt') || '+00:00' AS TIMESTAMPTZ) END) END AS api_dt,
     object_key AS source_file,
     NOT is_object OR (json_extract_string(doc, '$.latitude') IS NOT NULL AND json_extract_string(doc, '$.latitude') <> '' AND TRY_CAST(json_extract_string(doc, '$.latitude') AS DOUBLE) IS NULL)
       OR (json_extract_string(doc, '$.longitude') IS NOT NULL AND json_extract_string(doc, '$.longitude') <> '' AND TRY_CAST(json_extract_string(doc, '$.longitude') AS DOUBLE) IS NULL)
