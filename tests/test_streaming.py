@@ -7,7 +7,7 @@ import uuid
 
 from skyledger.plans.layers import Layers
 from skyledger.session import shared_root
-from skyledger.streaming import pipeline
+from skyledger.streaming import upkeep
 from tests.compare import rows_match
 from tests.helpers import body, landing
 
@@ -36,10 +36,10 @@ def test_stream_restart_late_winner_and_repeated_key(spark):
     # reading for minute 1 (moves that minute to the dead-letter table), and "c" again.
     later = _objects(spark, [("d", 0, 50, 30.0), ("e", 1, 40, 999.9), ("c", 2, 10, 14.0)])
     first.write.parquet(f"{drop}/part=0")
-    stream = lambda: pipeline.landing_drop_stream(spark, drop, max_files_per_trigger=1)
-    pipeline.run_to_end(spark, stream(), root, checkpoint, "layers")
+    stream = lambda: upkeep.landing_drop_stream(spark, drop, max_files_per_trigger=1)
+    upkeep.run_to_end(spark, stream(), root, checkpoint, "layers")
     later.write.parquet(f"{drop}/part=1")
-    pipeline.run_to_end(spark, stream(), root, checkpoint, "layers")
+    upkeep.run_to_end(spark, stream(), root, checkpoint, "layers")
 
     from skyledger.plans.refresh import Refresher
 
@@ -71,7 +71,7 @@ def test_file_sink_ingest_dedups_copies_across_restart(spark):
     broken = landing(spark, {"k/broken.json": "null"})
     second = _objects(spark, [("b", 1, 10, 13.0), ("c", 2, 10, 14.0)]).unionByName(broken)
     first.unionByName(_objects(spark, [("b", 1, 10, 13.0)])).write.parquet(f"{root}/_drop/part=0")
-    stream = lambda: pipeline.landing_drop_stream(spark, f"{root}/_drop", max_files_per_trigger=1)
+    stream = lambda: upkeep.landing_drop_stream(spark, f"{root}/_drop", max_files_per_trigger=1)
     ingest.run_bronze_ingest(stream(), f"{root}/bronze", f"{root}/rejects", f"{root}/_ckpt")
     second.write.parquet(f"{root}/_drop/part=1")
     ingest.run_bronze_ingest(stream(), f"{root}/bronze", f"{root}/rejects", f"{root}/_ckpt")
