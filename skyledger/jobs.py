@@ -51,7 +51,9 @@ def corrupt_file_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_city_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.counts_by(layers(spark, folder).bronze, "city_name")
+    return metrics.counts_by(layers(spark, folder).distinct_bronze("city_name"), "city_name").select(
+        "city_name", "count"
+    )
 
 
 def unknown_field_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +117,7 @@ def dead_letter_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.dedup_counts(layers(spark, folder).bronze)
+    return metrics.dedup_counts(layers(spark, folder).distinct_bronze("city_id", "event_timestamp"))
 
 
 def dedup_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,13 +152,15 @@ def silver_preview(spark: SparkSession, folder: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     L = layers(spark, folder).materialized()
     return metrics.layer_reconciliation(
-        L.bronze, L.dropped, L.silver, L.dead_letter, L.hourly, L.anomalies
+        L.distinct_bronze("city_id"), L.dropped, L.silver, L.dead_letter, L.hourly, L.anomalies
     )
 
 
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     L = layers(spark, folder).materialized()
-    return metrics.data_quality_report(L.bronze, L.dropped, L.silver, L.dead_letter)
+    return metrics.data_quality_report(
+        L.distinct_bronze("city_id", "ingest_date"), L.dropped, L.silver, L.dead_letter
+    )
 
 
 # gold -----------------------------------------------------------------------

@@ -65,6 +65,15 @@ class Layers:
             return self.stored_bronze
         return bronze.bronze_rows(self.landing)
 
+    def distinct_bronze(self, *columns: str) -> DataFrame:
+        """Bronze rows narrowed to ``columns`` (plus ``source_file``), one per object key.
+
+        Copies of a key are identical, so removing duplicates on the narrow
+        projection gives the same rows as narrowing the deduplicated table,
+        while shuffling only the columns a count needs.
+        """
+        return self.bronze_candidates.select(*columns, "source_file").distinct()
+
     @cached_property
     def rejects(self) -> DataFrame:
         return bronze.rejected_objects(self.landing)
