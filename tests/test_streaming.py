@@ -57,8 +57,6 @@ def test_stream_restart_late_winner_and_repeated_key(spark):
 
 
 def test_file_sink_ingest_dedups_copies_across_restart(spark):
-    from pyspark.sql import functions as F
-
     from skyledger.operators import bronze
     from skyledger.plans.refresh import BRONZE_SCHEMA
     from skyledger.schemas import BRONZE_COLUMNS
