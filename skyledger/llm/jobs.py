@@ -19,7 +19,7 @@ from skyledger.sources.tables import read_table
 THRESHOLD = 0.3
 VOCABULARY = "byte_bpe_50k.json"
 #: Sources, languages and topics keep their natural shares to these powers, which brings the largest ones down.
-MIX = {"source": 0.7, "lang": 0.8, "topic": 0.9}
+MIX = {"source": 0.7, "lang": 0.9, "topic": 1.0}
 
 
 def vocabulary(folder: str | None = None) -> bpe.Vocabulary:
