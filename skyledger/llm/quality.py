@@ -62,7 +62,7 @@ class QualityModel:
     intercept: float
 
 
-def train(docs: DataFrame, labels: DataFrame, label: str = "quality", limit: int = 6_000, size: int = 8, epochs: int = 8,
+def train(docs: DataFrame, labels: DataFrame, label: str = "quality", limit: int = 4_000, size: int = 8, epochs: int = 8,
           rate: float = 4.0) -> QualityModel:
     """Learn from at most ``limit`` labelled documents.  Without labels of both kinds every text scores alike."""
     rows = training_rows(docs, labels, label, limit, _training_features, "doc_id long, y int, slots binary, counts binary")
