@@ -62,7 +62,7 @@ class ToxicityModel:
     intercept: float
 
 
-def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", limit: int = 12_000, **settings) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", limit: int = 8_000, **settings) -> ToxicityModel:
     """Learn from at most ``limit`` labelled documents; ``settings`` are those of ``fit``.  Without labels of both
     kinds every text scores alike."""
     rows = training_rows(docs, labels, label, limit, _training_features, "doc_id long, y int, slots binary")
@@ -76,8 +76,10 @@ def fit(texts: list[np.ndarray], truth: np.ndarray, epochs: int = 4, least_texts
         beta: float = 1.0, l1: float = 4.0, l2: float = 0.1) -> ToxicityModel:
     """FTRL-proximal over texts given as distinct slots.  Slots in fewer than ``least_texts`` texts stay out: they
     would explain single texts instead of what toxic texts have in common."""
-    known = np.bincount(np.concatenate(texts), minlength=1 << SLOT_BITS) >= least_texts
-    texts = [x[known[x]] for x in texts]
+    holders = np.zeros(1 << SLOT_BITS, dtype=np.int32)
+    for slots in texts:
+        holders[slots] += 1
+    texts = [x[holders[x] >= least_texts] for x in texts]
     z, n = np.zeros(1 << SLOT_BITS), np.zeros(1 << SLOT_BITS)
     share = truth.mean()
     intercept, seen = float(np.log(share / (1 - share))), 0.0
