@@ -47,7 +47,7 @@ class Forest:
 
 
 def grow(sample: np.ndarray, trees: int, leaf_rows: int, k: int, recall: float, seed: int = 17) -> Forest:
-    """Grow the forest, then find how many leaves a query must visit to find ``recall`` of its neighbours."""
+    """Grow the forest on stretched vectors, then find how many leaves a query must visit to find ``recall`` of its neighbours."""
     chance = np.random.default_rng(seed)
     depth = max(0, int(np.log2(max(1, len(sample) / leaf_rows))))
     node = np.tile(np.arange(trees)[:, None], (1, len(sample)))
@@ -66,7 +66,8 @@ def grow(sample: np.ndarray, trees: int, leaf_rows: int, k: int, recall: float,
         directions.append(wide)
         thresholds.append(middle)
     forest = Forest(directions, thresholds, trees, trees << depth)
-    probes = sample[:min(len(sample), 300)]
+    # All but the last component of a stretched vector are the vector itself.
+    probes = _as_queries(sample[:300, :-1], float(sample[0] @ sample[0]))
     true = np.argsort(-(probes @ sample.T), axis=1)[:, :k + 1]
     place = np.argsort(forest.queue(probes), axis=1)
     filed = forest.leaves(sample)[true]
@@ -127,7 +128,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, id_column: str = "
         for pdf in batches:
             for start in range(0, len(pdf), 500):
                 part = pdf.iloc[start:start + 500]
-                wanted = forest.queue(np.pad(np.stack(part["v"]), ((0, 0), (0, 1))))[:, :forest.visits]
+                wanted = forest.queue(_as_queries(np.stack(part["v"]), longest))[:, :forest.visits]
                 task = pd.DataFrame({"row": np.repeat(np.arange(len(part)), wanted.shape[1]), "leaf": wanted.ravel()})
                 task["task"] = task["leaf"] % groups
                 task = task.groupby(["row", "task"])["leaf"].agg(list).reset_index()
@@ -158,6 +159,11 @@ def _stretched(vectors: np.ndarray, longest: float) -> np.ndarray:
     return np.hstack([vectors, np.sqrt(rest)[:, None]])
 
 
+def _as_queries(vectors: np.ndarray, longest: float) -> np.ndarray:
+    """Queries at the length of the filed vectors, which changes no ranking, with zero as the further component."""
+    return np.pad(vectors * np.sqrt(longest / np.einsum("ij,ij->i", vectors, vectors))[:, None], ((0, 0), (0, 1)))
+
+
 def _search(asked: pd.DataFrame, filed: pd.DataFrame, k: int) -> pd.DataFrame:
     """The best of one task's leaves for each query that visits them."""
     if asked.empty or filed.empty:
