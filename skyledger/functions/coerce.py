@@ -5,7 +5,7 @@ arrives the same way whether the poller wrote it as a number or as a string.
 The typed value is then derived with ``try_cast``: missing, null or empty
 values take the type's default, numeric text parses, fractions in integer
 fields truncate toward zero and NaN stays NaN.  A present value that cannot
-be read as its type marks the whole object as unreadable.
+be read as its type, a time included, marks the whole object as unreadable.
 """
 
 from __future__ import annotations
@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 # reader hands them back quoted when the field is read as text.
 _BARE_TOKENS = {'"NaN"': "NaN", '"Infinity"': "Infinity", '"-Infinity"': "-Infinity"}
 
+# Casts also take suffixes such as "12d"; JSON numbers have none.
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+_NO_NUMBER = ("NaN", "Infinity", "-Infinity")
+
 DEFAULTS = {"string": "", "double": 0.0, "int": 0}
 
 
@@ -33,7 +37,8 @@ def is_blank(raw: Column) -> Column:
 
 
 def as_double(raw: Column) -> Column:
-    return unquote_token(raw).try_cast("double")
+    text = unquote_token(raw)
+    return F.when(text.rlike(_NUMBER) | text.isin(*_NO_NUMBER), text.try_cast("double"))
 
 
 def as_int(raw: Column) -> Column:
@@ -54,7 +59,9 @@ def typed_value(raw: Column, kind: str) -> Column:
 
 
 def coerce_failed(raw: Column, kind: str) -> Column:
-    """True when a present numeric value cannot be read as its type."""
+    """True when a present value cannot be read as its type."""
+    if kind == "timestamp":
+        return ~is_blank(raw) & F.try_to_timestamp(raw).isNull()
     if kind not in ("double", "int"):
         return F.lit(False)
     parsed = as_double(raw) if kind == "double" else as_int(raw)

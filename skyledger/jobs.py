@@ -24,9 +24,9 @@ from skyledger.operators import (
 )
 from skyledger.plans import catalog
 from skyledger.plans.layers import Layers
-from skyledger.plans.refresh import Refresher
+from skyledger.plans.refresh import BRONZE_PARTITIONS, GOLD_PARTITIONS, SILVER_PARTITIONS, Refresher
 from skyledger.session import ensure_utc, new_run_folder
-from skyledger.sources import tables
+from skyledger.sources import landing, storage, tables
 from skyledger.operators.bronze import rejected_objects, bronze_rows
 
 
@@ -40,10 +40,21 @@ def _landing(spark: SparkSession, folder: str) -> DataFrame:
     return tables.landing_files(spark, folder)
 
 
+def _stored(df: DataFrame, name: str, partition_cols: list[str]) -> DataFrame:
+    """Write a layer's table below a new run folder and return it as read back."""
+    path = f"{new_run_folder(df.sparkSession, name)}/{name}"
+    if partition_cols:
+        storage.overwrite_partitioned(df, path, partition_cols)
+    else:
+        storage.overwrite_table(df, path)
+    return storage.read_layer(df.sparkSession, path, df.schema).select(*df.columns)
+
+
 # bronze ---------------------------------------------------------------------
 
 def bronze_load(spark: SparkSession, folder: str) -> DataFrame:
-    return bronze_rows(_landing(spark, folder))
+    """Load every landing object and store the bronze table."""
+    return _stored(bronze_rows(_landing(spark, folder)), "bronze", BRONZE_PARTITIONS)
 
 
 def corrupt_file_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,10 +86,12 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
 # polling --------------------------------------------------------------------
 
 def poll_to_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Flatten provider responses, land each reading as a JSON file and return the readings."""
     ensure_utc(spark)
     readings, _ = polling.flatten_responses(
         tables.api_responses(spark, folder), tables.stations(spark, folder)
     )
+    landing.write_objects(polling.landing_objects(readings), new_run_folder(spark, "landing")).count()
     return readings
 
 
@@ -109,7 +122,10 @@ def duplicate_station_names(spark: SparkSession, folder: str) -> DataFrame:
 # silver ---------------------------------------------------------------------
 
 def silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    return layers(spark, folder).silver
+    """Derive silver, store it and the dead-letter table, and return silver."""
+    found = layers(spark, folder)
+    _stored(found.dead_letter, "dead_letter", [])
+    return _stored(found.silver, "silver", SILVER_PARTITIONS)
 
 
 def dead_letter_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,15 +182,15 @@ def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 # gold -----------------------------------------------------------------------
 
 def gold_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    return layers(spark, folder).hourly
+    return _stored(layers(spark, folder).hourly, "hourly", GOLD_PARTITIONS)
 
 
 def gold_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    return layers(spark, folder).anomalies
+    return _stored(layers(spark, folder).anomalies, "anomalies", GOLD_PARTITIONS)
 
 
 def gold_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return layers(spark, folder).snapshot
+    return _stored(layers(spark, folder).snapshot, "snapshot", [])
 
 
 def gold_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,11 +352,11 @@ def late_arrival_refresh(spark: SparkSession, folder: str, cutoff: str = LATE_CU
     """Refresh on objects landed before ``cutoff``, then absorb the later ones."""
     from pyspark.sql import functions as F
 
-    landing = _landing(spark, folder)
+    objects = _landing(spark, folder)
     refresher = Refresher(spark, new_run_folder(spark, "late"))
     at = F.to_timestamp(F.lit(cutoff))
-    refresher.full_refresh(landing.filter(F.col("landed_at") < at))
-    refresher.apply_new_objects(landing.filter(F.col("landed_at") >= at))
+    refresher.full_refresh(objects.filter(F.col("landed_at") < at))
+    refresher.apply_new_objects(objects.filter(F.col("landed_at") >= at))
     return refresher.anomalies()
 
 

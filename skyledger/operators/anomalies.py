@@ -7,9 +7,9 @@ same ``city_id`` ordered by event time (a row count, not a time span).
 A bounded sliding frame makes Spark re-aggregate the whole frame for every
 row, ``rows × 1,441`` work.  The default method instead takes running sums of
 x and x² (one pass per station) and subtracts the running sums from
-``preceding_rows + 1`` rows earlier.  The sums are exact decimals, so a frame of
-equal temperatures has exactly zero variance; only the final division and
-square root are in floating point.  ``method="frame"`` keeps the direct
+``preceding_rows + 1`` rows earlier.  The sums are whole numbers of millionths of
+a degree, so they and the variance's numerator are exact; only the final
+division and square root are in floating point.  ``method="frame"`` keeps the direct
 window-frame form as a cross-check.
 
 Rows per station are bounded by the dedup (one per minute), so partitioning
@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from skyledger import config
 from skyledger.schemas import ANOMALY_COLUMNS
 
-# Temperatures are held as decimal(14,6) in the running sums: exact for up to
-# six decimals, which covers every reading the provider sends.
-_X_TYPE = "decimal(14,6)"
+# Temperatures enter the sums in millionths of a degree; further decimals are
+# rounded away.  Scale 0 keeps Spark from shortening products of decimals.
+_UNIT = 1_000_000
+_X_TYPE, _FRAME_SUM, _FRAME_SQUARES = "decimal(14,0)", "decimal(18,0)", "decimal(26,0)"
 
 
 def _station_order() -> Window:
@@ -37,7 +38,7 @@ def rolling_stats_running_sums(silver: DataFrame, rules: config.AnomalyRules) ->
     span = rules.preceding_rows + 1
     order = _station_order()
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    x = F.col("temperature_celsius").cast(_X_TYPE)
+    x = (F.col("temperature_celsius").cast("decimal(14,6)") * _UNIT).cast(_X_TYPE)
     with_sums = silver.withColumns(
         {
             "_s1": F.sum(x).over(running),
@@ -48,9 +49,9 @@ def rolling_stats_running_sums(silver: DataFrame, rules: config.AnomalyRules) ->
     zero = F.lit(0).cast(_X_TYPE)
     frame = with_sums.withColumns(
         {
-            "_n": F.least(F.col("_rn"), F.lit(span)).cast("decimal(10,0)"),
-            "_f1": F.col("_s1") - F.coalesce(F.lag("_s1", span).over(order), zero),
-            "_f2": F.col("_s2") - F.coalesce(F.lag("_s2", span).over(order), zero),
+            "_n": F.least(F.col("_rn"), F.lit(span)).cast("decimal(9,0)"),
+            "_f1": (F.col("_s1") - F.coalesce(F.lag("_s1", span).over(order), zero)).cast(_FRAME_SUM),
+            "_f2": (F.col("_s2") - F.coalesce(F.lag("_s2", span).over(order), zero)).cast(_FRAME_SQUARES),
         }
     )
     n = F.col("_n")
@@ -59,8 +60,8 @@ def rolling_stats_running_sums(silver: DataFrame, rules: config.AnomalyRules) ->
     variance = numerator.cast("double") / (n_d * (n_d - F.lit(1.0)))
     return frame.withColumns(
         {
-            "rolling_avg_temp": F.col("_f1").cast("double") / n_d,
-            "rolling_std_temp": F.when(n > 1, F.sqrt(variance)),
+            "rolling_avg_temp": F.col("_f1").cast("double") / (n_d * _UNIT),
+            "rolling_std_temp": F.when(n > 1, F.sqrt(variance) / _UNIT),
         }
     ).drop("_s1", "_s2", "_rn", "_n", "_f1", "_f2")
 

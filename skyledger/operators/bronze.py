@@ -3,10 +3,12 @@
 A landing object is a row ``(object_key, body, size_bytes, landed_at)``: one
 stored file with its whole text.  Every object is considered whatever its
 name.  A body becomes a bronze row when it is exactly one JSON object and
-every present numeric value reads as its type; anything else is a reject.
+every present value reads as its type; anything else is a reject.
 
 Bodies are parsed once with ``from_json`` over the fixed reading schema with
-every field read as text, plus a corrupt-record column.  Catalyst prunes the
+every field read as text.  They are read as the one element of an array: the
+parser stops after the first value of a text, but not before the end of an
+array, so text after the object is noticed.  Catalyst prunes the
 JSON schema to the fields a query uses, so a query that only needs a few
 reading fields parses only those.
 """
@@ -20,17 +22,18 @@ from pyspark.sql import types as T
 from skyledger.functions import coerce
 from skyledger.schemas import BRONZE_COLUMNS, READING_FIELDS
 
-CORRUPT = "_corrupt_record"
+RAW_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True) for n, _ in READING_FIELDS])
 
-RAW_SCHEMA = T.StructType(
-    [T.StructField(n, T.StringType(), True) for n, _ in READING_FIELDS]
-    + [T.StructField(CORRUPT, T.StringType(), True)]
-)
+
+def only_object(body: Column, schema: T.DataType) -> Column:
+    """The body parsed with ``schema``; NULL unless it is exactly one JSON object."""
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(schema))
+    return F.when(F.ltrim(body).startswith("{") & (F.size(parsed) == 1), F.get(parsed, F.lit(0)))
 
 
 def raw_fields(body: Column) -> Column:
-    """The body parsed as text fields; NULL for an empty body."""
-    return F.from_json(body, RAW_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    """The body parsed as text fields; NULL unless it is one object."""
+    return only_object(body, RAW_SCHEMA)
 
 
 def _not_an_object_reason(body: Column) -> Column:
@@ -49,9 +52,9 @@ def reject_reason(raw: Column, body: Column) -> Column:
     bad_value = [
         F.when(coerce.coerce_failed(raw[name], kind), F.lit(f"{name} is not a valid {kind}"))
         for name, kind in READING_FIELDS
-        if kind in ("double", "int")
+        if kind != "string"
     ]
-    return F.when(raw.isNull() | raw[CORRUPT].isNotNull(), _not_an_object_reason(body)).otherwise(
+    return F.when(raw.isNull(), _not_an_object_reason(body)).otherwise(
         F.coalesce(*bad_value)
     )
 

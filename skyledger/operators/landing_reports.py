@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions import coerce
-from skyledger.operators.bronze import parse_objects
+from skyledger.operators.bronze import only_object, parse_objects
 from skyledger.schemas import INTEGER_FIELDS, NUMERIC_FIELDS, READING_FIELDS, READING_NAMES
 
 _KNOWN_KEYS = READING_NAMES + ["source_file"]
@@ -30,14 +30,14 @@ def accepted_objects(landing: DataFrame) -> DataFrame:
         F.inline(
             F.array(
                 F.struct(
-                    F.from_json("body", T.MapType(T.StringType(), T.StringType())).alias("_m"),
+                    only_object(F.col("body"), T.MapType(T.StringType(), T.StringType())).alias("_m"),
                     F.from_json("body", _NUMBER_TOKENS).alias("_num"),
                 )
             )
         ),
     )
     m = F.col("_m")
-    unreadable = [coerce.coerce_failed(m[n], k) for n, k in READING_FIELDS if k in ("double", "int")]
+    unreadable = [coerce.coerce_failed(m[n], k) for n, k in READING_FIELDS if k != "string"]
     bad = unreadable[0]
     for u in unreadable[1:]:
         bad = bad | u
@@ -104,7 +104,7 @@ def late_arrival_report(landing: DataFrame, lateness_minutes: int = 60) -> DataF
         .dropDuplicates(["object_key"])
     )
     lateness = F.unix_micros("landed_at") - F.unix_micros("event_timestamp")
-    key_date = F.to_date(F.regexp_extract("object_key", r"date=(\d{4}-\d{2}-\d{2})", 1))
+    key_date = F.regexp_extract("object_key", r"date=(\d{4}-\d{2}-\d{2})", 1).try_cast("date")
     day = F.to_date("event_timestamp")
     return rows.groupBy(day.alias("ingest_date")).agg(
         F.count(F.lit(1)).alias("readings"),

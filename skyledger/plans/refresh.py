@@ -18,7 +18,10 @@ their rows to bronze, then recomputes only what they can change:
 The touched sets are joined without a broadcast hint: they grow with the
 batch, so the planner broadcasts them only when their measured size is under
 the broadcast threshold.  Partitions are replaced with dynamic partition
-overwrite from a staged copy.
+overwrite from a staged copy.  The staged copies serve as a redo log: tables that
+are built from their own earlier rows are only overwritten once the new rows are
+stored, and a run that finds such a copy without its mark of completion, because
+an earlier run was stopped, finishes that overwrite first.
 When a replaced partition would become empty, the table is rewritten whole
 instead, so no stale partition survives.  Replaying the same objects is a
 no-op: keys already in bronze are not appended again, and the recomputation
@@ -27,6 +30,7 @@ depends only on the stored tables.
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -222,6 +226,7 @@ class Refresher:
     def apply_new_objects(self, landing: DataFrame, run: str | None = None) -> None:
         """Absorb newly landed objects into every layer (see the module notes)."""
         run = run or uuid.uuid4().hex[:12]
+        self._finish_interrupted()
         if not storage.layer_exists(self.spark, self.t.path("bronze")):
             self.full_refresh(landing)
             return
@@ -361,23 +366,47 @@ class Refresher:
         return cond
 
     def _stage_and_overwrite(self, name: str, df: DataFrame, run: str) -> None:
-        stage = self.t.staging(run, name)
+        stage = self._redo_path(name, "table", run)
         storage.overwrite_table(df, stage, self.t.fmt)
-        storage.overwrite_table(storage.read_layer(self.spark, stage, fmt=self.t.fmt), self.t.path(name), self.t.fmt)
+        self._redo(stage)
+
+    # An overwrite is described by its staged copy's name: order, table, way of writing, run.
+    def _redo_path(self, name: str, way: str, run: str) -> str:
+        return f"{self.t.root}/_redo/{time.time_ns():020d}.{name}.{way}.{run}-{uuid.uuid4().hex[:8]}"
+
+    def _redo(self, stage: str) -> None:
+        """Overwrite a table, or its partitions, with a staged copy and mark the copy as done."""
+        _, name, way, _ = stage.rsplit("/", 1)[-1].split(".", 3)
+        schemas = {"silver": SILVER_SCHEMA, "dead_letter": DEAD_LETTER_SCHEMA, "snapshot_state": SNAPSHOT_STATE_SCHEMA}
+        rows = storage.read_layer(self.spark, stage, schemas[name], self.t.fmt)
+        if way == "table":
+            storage.overwrite_table(rows, self.t.path(name), self.t.fmt)
+        elif way == "whole":
+            storage.overwrite_partitioned(rows, self.t.path(name), SILVER_PARTITIONS, self.t.fmt)
+        else:
+            storage.replace_partitions(rows, self.t.path(name), SILVER_PARTITIONS, self.t.fmt)
+        storage.mark(self.spark, f"{stage}/_DONE")
+
+    def _finish_interrupted(self) -> None:
+        """Redo the overwrites that a stopped run had prepared but not completed, in their order."""
+        for name in storage.child_names(self.spark, f"{self.t.root}/_redo"):
+            files = storage.child_names(self.spark, f"{self.t.root}/_redo/{name}")
+            if "_SUCCESS" in files and "_DONE" not in files:
+                self._redo(f"{self.t.root}/_redo/{name}")
 
     def _replace(self, name, rows, partition_cols, parts, whole, run) -> None:
         """Replace the listed partitions of a table with ``rows`` (staged first)."""
-        stage = self.t.staging(run, name)
+        stage = self._redo_path(name, "partitions", run)
         storage.overwrite_partitioned(rows, stage, partition_cols, self.t.fmt)
         staged = storage.read_layer(self.spark, stage, fmt=self.t.fmt)
         emptied = parts.join(staged.select(*partition_cols).distinct(), _null_safe(parts, staged, partition_cols), "left_anti")
         if emptied.limit(1).count() > 0:
-            full_stage = self.t.staging(run, f"{name}_whole")
+            full_stage = self._redo_path(name, "whole", run)
             storage.overwrite_partitioned(whole(), full_stage, partition_cols, self.t.fmt)
-            full = storage.read_layer(self.spark, full_stage, fmt=self.t.fmt)
-            storage.overwrite_partitioned(full, self.t.path(name), partition_cols, self.t.fmt)
+            storage.mark(self.spark, f"{stage}/_DONE")
+            self._redo(full_stage)
         else:
-            storage.replace_partitions(staged, self.t.path(name), partition_cols, self.t.fmt)
+            self._redo(stage)
 
 
 def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:

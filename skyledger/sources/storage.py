@@ -22,6 +22,21 @@ def layer_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hadoop_path, True).close()
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder in order; none if it does not exist."""
+    if not layer_exists(spark, path):
+        return []
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(x.getPath().getName() for x in fs.listStatus(hadoop_path))
+
+
 def read_layer(
     spark: SparkSession, path: str, schema: T.StructType | None = None, fmt: str = DEFAULT_FORMAT
 ) -> DataFrame:

@@ -1,17 +1,15 @@
 """Landing objects → bronze as two exactly-once file-sink streams.
 
 This is the bronze-only stream for large inputs.  Repeated listings of a
-key (identical copies, landing at the same time) are removed with
-``dropDuplicatesWithinWatermark`` on ``object_key`` under a landing-time
-watermark, so the deduplication state stays bounded by the horizon instead
-of growing with every key ever seen.  Accepted rows and rejects go to two
+key are removed by remembering every key.  There is no watermark: it would
+bound that memory but drop each object that is listed late.  For a long-lived
+stream, keep the state on disk with the RocksDB state store.  Accepted rows and rejects go to two
 Parquet file sinks; each commits its files through the sink's metadata log,
 so a restarted query neither loses nor repeats a batch, and readers of the
 table only see committed files.
 
-Event-time lateness plays no part: the watermark is on the landing time, and
-a reading that lands days after it was taken is ingested like any other.
-Copies must land within ``dedup_horizon`` of each other to be recognised.
+A reading that lands days after it was taken, or an object listed long after it
+landed, is ingested like any other.
 """
 
 from __future__ import annotations
@@ -24,12 +22,9 @@ from skyledger.operators import bronze
 from skyledger.schemas import BRONZE_COLUMNS
 
 
-def bronze_streams(landing_stream: DataFrame, dedup_horizon: str = "1 hour") -> tuple[DataFrame, DataFrame]:
+def bronze_streams(landing_stream: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted bronze rows, rejected objects) of a landing stream."""
-    unique = landing_stream.withWatermark("landed_at", dedup_horizon).dropDuplicatesWithinWatermark(
-        ["object_key"]
-    )
-    parsed = bronze.parse_objects(unique)
+    parsed = bronze.parse_objects(landing_stream.dropDuplicates(["object_key"]))
     accepted = bronze.with_partition_columns(
         parsed.filter(F.col("reject_reason").isNull()).withColumn("source_file", F.col("object_key"))
     ).select(*BRONZE_COLUMNS)
@@ -44,11 +39,10 @@ def start_bronze_ingest(
     bronze_path: str,
     rejects_path: str,
     checkpoint: str,
-    dedup_horizon: str = "1 hour",
     available_now: bool = True,
 ) -> list[StreamingQuery]:
     """Start the bronze and rejects sinks; returns both queries."""
-    accepted, rejects = bronze_streams(landing_stream, dedup_horizon)
+    accepted, rejects = bronze_streams(landing_stream)
 
     def sink(df: DataFrame, path: str, name: str, partition_cols: list[str]):
         writer = (
@@ -67,10 +61,9 @@ def start_bronze_ingest(
     ]
 
 
-def run_bronze_ingest(landing_stream: DataFrame, bronze_path: str, rejects_path: str, checkpoint: str,
-                      dedup_horizon: str = "1 hour") -> None:
+def run_bronze_ingest(landing_stream: DataFrame, bronze_path: str, rejects_path: str, checkpoint: str) -> None:
     """Ingest everything available now, then stop (one resumable run)."""
-    for query in start_bronze_ingest(landing_stream, bronze_path, rejects_path, checkpoint, dedup_horizon):
+    for query in start_bronze_ingest(landing_stream, bronze_path, rejects_path, checkpoint):
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
