@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def pack(slots: np.ndarray) -> bytes:
+    """Ascending slots in a fraction of their size, for the way to the driver."""
+    return zlib.compress(np.diff(slots, prepend=0).astype(np.int32).tobytes(), 1)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zlib.decompress(packed), dtype=np.int32), dtype=np.int32)
+
+
 def training_rows(docs: DataFrame, labels: DataFrame, label: str, limit: int, features: Callable, schema: str) -> pd.DataFrame:
     """Up to ``limit`` labelled documents as features, chosen by a hash of the id.
 

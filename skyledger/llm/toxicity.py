@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.llm import textbytes
-from skyledger.llm.labelled import training_rows
+from skyledger.llm.labelled import pack, training_rows, unpack
 
 SLOT_BITS = 20
 #: Bytes of a word's beginning that count as a feature of their own.
@@ -48,7 +48,7 @@ def _training_features(batches):
             slot, text = np.concatenate([s for s, _ in kinds]), np.concatenate([t for _, t in kinds])
             order = np.argsort(text, kind="stable")
             cuts = np.searchsorted(text[order], np.arange(end - first + 1))
-            slots += [np.unique(slot[order][a:b]).tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
+            slots += [pack(np.unique(slot[order][a:b])) for a, b in zip(cuts[:-1], cuts[1:])]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("y"), pa.array(slots, pa.binary())],
                                          names=["doc_id", "y", "slots"])
 
@@ -69,17 +69,17 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", limit: int =
     if rows["y"].nunique() < 2:
         share = float(rows["y"].iloc[0]) if len(rows) else 0.0
         return ToxicityModel(np.zeros(0, np.int32), np.zeros(0, np.float32), 4.0 if share else -4.0)
-    return fit([np.frombuffer(x, dtype=np.int32) for x in rows["slots"]], rows["y"].to_numpy(float), **settings)
+    return fit(list(rows["slots"]), rows["y"].to_numpy(float), **settings)
 
 
-def fit(texts: list[np.ndarray], truth: np.ndarray, epochs: int = 4, least_texts: int = 3, alpha: float = 1.0,
+def fit(packed: list[bytes], truth: np.ndarray, epochs: int = 4, least_texts: int = 3, alpha: float = 1.0,
         beta: float = 1.0, l1: float = 4.0, l2: float = 0.1) -> ToxicityModel:
-    """FTRL-proximal over texts given as distinct slots.  Slots in fewer than ``least_texts`` texts stay out: they
+    """FTRL-proximal over texts given as their packed distinct slots.  Slots in fewer than ``least_texts`` texts stay out: they
     would explain single texts instead of what toxic texts have in common."""
     holders = np.zeros(1 << SLOT_BITS, dtype=np.int32)
-    for slots in texts:
-        holders[slots] += 1
-    texts = [x[holders[x] >= least_texts] for x in texts]
+    for x in packed:
+        holders[unpack(x)] += 1
+    texts = [slots[holders[slots] >= least_texts] for slots in map(unpack, packed)]
     z, n = np.zeros(1 << SLOT_BITS), np.zeros(1 << SLOT_BITS)
     share = truth.mean()
     intercept, seen = float(np.log(share / (1 - share))), 0.0
