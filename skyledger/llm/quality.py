@@ -48,7 +48,7 @@ def _training_features(batches):
             for row in range(end - first):
                 own, times = np.unique(np.concatenate([k[c[0, row]:c[1, row]] for k, c in zip(kinds, cuts)]), return_counts=True)
                 slots.append(pack(own))
-                counts.append(np.minimum(times, 65535).astype(np.uint16).tobytes())
+                counts.append(times.astype(np.int32).tobytes())
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("y"), pa.array(slots, pa.binary()), pa.array(counts, pa.binary())],
             names=["doc_id", "y", "slots", "counts"])
@@ -72,7 +72,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", limit: int
     chance = np.random.default_rng(17)
     vectors = chance.uniform(-1 / size, 1 / size, (1 << SLOT_BITS, size)).astype(np.float32)
     layer, bias = np.zeros((2, size), dtype=np.float32), np.zeros(2, dtype=np.float32)
-    texts = [(unpack(s), np.frombuffer(c, np.uint16).astype(np.float32))
+    texts = [(unpack(s), np.frombuffer(c, np.int32).astype(np.float32))
              for s, c in zip(rows["slots"], rows["counts"])]
     truth, steps, done = rows["y"].to_numpy(), epochs * len(texts), 0
     for _ in range(epochs):
