@@ -10,23 +10,27 @@ back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.operators import (
     analytics,
     anomalies,
     forecast,
+    heatmap,
     hourly,
     landing_reports,
     metrics,
     polling,
+    recovery,
     serving,
     silver as silver_ops,
+    snapshot,
 )
 from skyledger.plans import catalog
 from skyledger.plans.layers import Layers
 from skyledger.plans.refresh import BRONZE_PARTITIONS, GOLD_PARTITIONS, SILVER_PARTITIONS, Refresher
 from skyledger.session import ensure_utc, new_run_folder
-from skyledger.sources import landing, storage, tables
+from skyledger.sources import archive, landing, storage, tables
 from skyledger.operators.bronze import rejected_objects, bronze_rows
 
 
@@ -350,8 +354,6 @@ LATE_CUTOFF = "2026-02-12 00:00:00"
 
 def late_arrival_refresh(spark: SparkSession, folder: str, cutoff: str = LATE_CUTOFF) -> DataFrame:
     """Refresh on objects landed before ``cutoff``, then absorb the later ones."""
-    from pyspark.sql import functions as F
-
     objects = _landing(spark, folder)
     refresher = Refresher(spark, new_run_folder(spark, "late"))
     at = F.to_timestamp(F.lit(cutoff))
@@ -366,3 +368,56 @@ def station_daily_extremes(spark: SparkSession, folder: str) -> DataFrame:
 
 def country_hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.country_hourly_rollup(layers(spark, folder).silver)
+
+
+def alert_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.alert_transitions(layers(spark, folder).anomalies)
+
+
+def station_uptime_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Reliability of every registered or reporting station.  The daily counts are stored, as several steps read them."""
+    minutes = _stored(analytics.valid_minutes_daily(layers(spark, folder).silver), "valid_minutes", [])
+    return analytics.station_uptime_daily(minutes, tables.stations(spark, folder))
+
+
+def temperature_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    return heatmap.temperature_heatmap(snapshot.latest_per_station(layers(spark, folder).silver))
+
+
+def landing_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every landing object in a new run folder and return the archive."""
+    return archive.archive_objects(tables.read_table(spark, folder, "landing_files"), new_run_folder(spark, "archive"))
+
+
+def dead_letter_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the layers, then bring readings back that a faulty one of the same minute had hidden."""
+    refresher = Refresher(spark, new_run_folder(spark, "recovery"), publish=False)
+    refresher.full_refresh(_landing(spark, folder))
+    return refresher.add_readings(recovery.hidden_readings(refresher.bronze(), refresher.dead_letter()), "recovered")
+
+
+def historical_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the layers, then fill minutes without a valid reading from stored provider responses."""
+    refresher = Refresher(spark, new_run_folder(spark, "backfill"), publish=False)
+    refresher.full_refresh(_landing(spark, folder))
+    readings, _ = polling.flatten_responses(tables.api_responses(spark, folder), tables.stations(spark, folder))
+    # Keys by the time of the reading are the same in every run.
+    past = Layers(polling.landing_objects(readings, F.col("event_timestamp"))).silver
+    added = refresher.add_readings(recovery.missing_minutes(past, refresher.silver()), "backfilled")
+    flags = added.select("source_file", F.lit(True).alias("backfilled"))
+    return refresher.anomalies().join(flags, "source_file", "left").select(
+        "city_id", "event_timestamp", "city_name", "temperature_celsius",
+        F.coalesce("backfilled", F.lit(False)).alias("backfilled"),
+        "rolling_avg_temp", "rolling_std_temp", "anomaly_type", "is_anomaly",
+    )
+
+
+def poll_to_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every reading of the provider responses as a file and build all layers from the landed folder."""
+    ensure_utc(spark)
+    root = new_run_folder(spark, "poll")
+    readings, _ = polling.flatten_responses(tables.api_responses(spark, folder), tables.stations(spark, folder))
+    landing.write_objects(polling.landing_objects(readings), f"{root}/landing").count()
+    refresher = Refresher(spark, f"{root}/tables")
+    refresher.full_refresh(landing.read_folder(spark, f"{root}/landing"))
+    return refresher.anomalies()

@@ -221,3 +221,39 @@ def country_hourly_rollup(silver: DataFrame) -> DataFrame:
         F.max(t).alias("max_temp"),
         F.sum("rain_1h_mm").alias("total_rain_mm"),
     )
+
+
+def alert_transitions(anomalies: DataFrame) -> DataFrame:
+    """Readings whose alert type differs from that of the station's reading before, having no alert included."""
+    previous = F.lag("anomaly_type").over(_station_order())
+    return anomalies.select(
+        "source_file", "city_id", "city_name", "event_timestamp", previous.alias("previous_type"), "anomaly_type"
+    ).filter(~F.col("anomaly_type").eqNullSafe(F.col("previous_type")))
+
+
+def valid_minutes_daily(silver: DataFrame) -> DataFrame:
+    """Silver rows, and so minutes with a valid reading, per station and day."""
+    return silver.groupBy("city_id", "ingest_date").agg(F.count(F.lit(1)).alias("valid_minutes"))
+
+
+def station_uptime_daily(minutes: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per station and day, the share of minutes with a valid reading, and the station's rank by all its days.
+
+    ``minutes`` comes from ``valid_minutes_daily``.  Registry stations without readings and days on which a
+    station was silent count as zero.  Ranks are taken over the distinct totals, of which there are at most as
+    many as minutes in the history, not over the stations.
+    """
+    ids = minutes.select("city_id").union(stations.select("station_id")).distinct()
+    totals = ids.join(minutes.groupBy("city_id").agg(F.sum("valid_minutes").alias("_total")), "city_id", "left").fillna(
+        0, ["_total"]
+    )
+    higher = Window.orderBy(F.col("_total").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = totals.groupBy("_total").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_total", (F.coalesce(F.sum("_n").over(higher), F.lit(0)) + 1).alias("station_rank")
+    )
+    days = minutes.select(F.collect_set("ingest_date")).scalar()
+    grid = totals.join(ranks, "_total").withColumn("_days", days).withColumn("ingest_date", F.explode("_days"))
+    valid = F.coalesce("valid_minutes", F.lit(0))
+    return grid.join(minutes, ["city_id", "ingest_date"], "left").select(
+        "city_id", "ingest_date", valid.alias("valid_minutes"), (valid / 1440).alias("uptime"), "station_rank"
+    )

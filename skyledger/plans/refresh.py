@@ -222,6 +222,24 @@ class Refresher:
             }
         ).withColumnRenamed("measure", "layer")
 
+    # readings from elsewhere -------------------------------------------------
+    def add_readings(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add rows to silver that the refresh itself does not give, and rebuild gold with them.
+
+        The rows, which have silver's columns and may have more, are also stored as table ``name``, which is
+        returned.  Rows added before are not added again, so an interrupted call can be repeated.  A full refresh
+        builds silver anew without them; call this again afterwards.
+        """
+        path = self.t.path(name)
+        before = storage.read_layer_or_empty(self.spark, path, rows.schema, self.t.fmt).select("source_file")
+        known = before.union(self.silver().select("source_file"))
+        storage.append_table(rows.join(known, "source_file", "left_anti").select(*rows.columns), path, self.t.fmt)
+        stored = storage.read_layer(self.spark, path, rows.schema, self.t.fmt)
+        fresh = stored.select(*SILVER_COLUMNS).join(self.silver().select("source_file"), "source_file", "left_anti")
+        storage.append_partitioned(fresh.select(*SILVER_COLUMNS), self.t.path("silver"), SILVER_PARTITIONS, self.t.fmt)
+        self._rebuild_gold()
+        return stored
+
     # incremental -------------------------------------------------------------
     def apply_new_objects(self, landing: DataFrame, run: str | None = None) -> None:
         """Absorb newly landed objects into every layer (see the module notes)."""

@@ -9,7 +9,7 @@ from skyledger.operators import bronze
 from tests.helpers import body, landing
 
 
-def _one(spark, text, key="raw/weather/date=2026-05-29/city=London/a.json"):
+def _one(spark, text, key="raw/weather/date=2026-03-14/city=Porto/a.json"):
     df = landing(spark, {key: text})
     rows = bronze.bronze_rows(df).collect()
     rejects = bronze.rejected_objects(df).collect()
@@ -20,10 +20,10 @@ def test_example_record_loads(spark):
     rows, rejects = _one(spark, body())
     assert not rejects and len(rows) == 1
     r = rows[0]
-    assert r.city_name == "London" and r.humidity_pct == 73 and r.temperature_celsius == 18.22
-    assert r.event_timestamp == dt.datetime(2026, 5, 29, 6, 3, 57)
-    assert r.ingest_date == dt.date(2026, 5, 29) and r.ingest_hour == 6
-    assert r.source_file == "raw/weather/date=2026-05-29/city=London/a.json"
+    assert r.city_name == "Porto" and r.humidity_pct == 64 and r.temperature_celsius == 11.75
+    assert r.event_timestamp == dt.datetime(2026, 3, 14, 9, 41, 30)
+    assert r.ingest_date == dt.date(2026, 3, 14) and r.ingest_hour == 9
+    assert r.source_file == "raw/weather/date=2026-03-14/city=Porto/a.json"
 
 
 def test_numbers_as_text_and_fractions_coerce(spark):
@@ -43,7 +43,7 @@ def test_missing_null_empty_become_defaults(spark):
 
 
 def test_nan_stays_nan(spark):
-    text = body().replace('"wind_speed_mps": 1.54', '"wind_speed_mps": NaN')
+    text = body().replace('"wind_speed_mps": 5.25', '"wind_speed_mps": NaN')
     rows, rejects = _one(spark, text)
     assert not rejects and math.isnan(rows[0].wind_speed_mps)
 
