@@ -16,8 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-#: Vectors filed in one task's leaves, about.
+#: Vectors filed in one task's leaves, about, and queries that a task answers at most, about.
 TASK_VECTORS = 25_000
+#: Products of queries and vectors held at once.
+PRODUCTS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -101,7 +103,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, id_column: str = "
     # The largest inner product is the smallest angle once all vectors are stretched to one length by a further
     # component, which queries hold as zero.
     length = F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x)
-    n_rows, longest = rows.agg(F.count("*"), F.max(length)).first()
+    n_rows, n_queries, longest = rows.agg(F.count("*"), F.count_if("asks"), F.max(length)).first()
     if not n_rows:
         return empty
     # Of equal vectors, only the first k + 1 ids can ever be among the nearest, so more copies stay behind.
@@ -111,38 +113,52 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, id_column: str = "
         places = places.withColumn("copy", F.row_number().over(spread)).filter(F.col("copy") <= k + 1).drop("copy")
     sample = rows.select("id", "v").orderBy(F.xxhash64("id"), "id").limit(sample_rows).toPandas()["v"]
     forest = grow(_stretched(np.stack(sample), longest), trees, leaf_rows, k, recall)
-    groups = max(1, -(-n_rows * trees // TASK_VECTORS))
+    # A task holds neighbouring leaves of one tree, so each vector once.  Leaves too large for a task are cut into
+    # parts, which every query for them visits; many queries are dealt out in blocks, each with all parts.
+    width = 1 << len(forest.directions)
+    per_tree = -(-n_rows // TASK_VECTORS)
+    parts, blocks = -(-per_tree // width), max(1, -(-n_queries // TASK_VECTORS))
+    cuts = min(per_tree, width)
+
+    def task_of(leaves: np.ndarray) -> np.ndarray:
+        return leaves // width * cuts + leaves % width * cuts // width
 
     def file(batches):
         for pdf in batches:
             if len(pdf):
-                leaves = forest.leaves(_stretched(np.stack(pdf["v"]), longest))
-                # Leaves of one task that hold the same vector share one row.
-                task = pd.DataFrame({"row": np.repeat(np.arange(len(pdf)), forest.trees), "leaf": leaves.ravel()})
-                task["task"] = task["leaf"] % groups
-                task = task.groupby(["row", "task"])["leaf"].agg(list).reset_index()
-                yield pd.DataFrame({"task": task["task"], "id": pdf["id"].to_numpy()[task["row"]],
-                                    "v": pdf["v"].to_numpy()[task["row"]], "leaves": task["leaf"]})
+                leaves = forest.leaves(_stretched(np.stack(pdf["v"]), longest)).ravel()
+                row = np.repeat(np.arange(len(pdf)), forest.trees)
+                yield pd.DataFrame({"task": task_of(leaves), "id": pdf["id"].to_numpy()[row], "v": pdf["v"].to_numpy()[row],
+                                    "leaf": leaves})
 
     def ask(batches):
         for pdf in batches:
             for start in range(0, len(pdf), 500):
                 part = pdf.iloc[start:start + 500]
-                wanted = forest.queue(_as_queries(np.stack(part["v"]), longest))[:, :forest.visits]
-                task = pd.DataFrame({"row": np.repeat(np.arange(len(part)), wanted.shape[1]), "leaf": wanted.ravel()})
-                task["task"] = task["leaf"] % groups
-                task = task.groupby(["row", "task"])["leaf"].agg(list).reset_index()
-                yield pd.DataFrame({"task": task["task"], "id": part["id"].to_numpy()[task["row"]],
-                                    "v": part["v"].to_numpy()[task["row"]], "leaves": task["leaf"]})
+                wanted = np.sort(forest.queue(_as_queries(np.stack(part["v"]), longest))[:, :forest.visits], axis=1)
+                # Sorted leaves of a query lie in ascending tasks.
+                row, leaf = np.repeat(np.arange(len(part)), wanted.shape[1]), wanted.ravel()
+                task = task_of(leaf)
+                heads = np.flatnonzero(np.concatenate(([True], (task[1:] != task[:-1]) | (row[1:] != row[:-1]))))
+                yield pd.DataFrame({"task": task[heads], "id": part["id"].to_numpy()[row[heads]],
+                                    "v": part["v"].to_numpy()[row[heads]], "leaves": np.split(leaf, heads[1:])})
 
     def search(asked: pd.DataFrame, filed: pd.DataFrame) -> pd.DataFrame:
         return _search(asked, filed, k + 1)
 
-    shape = "task long, id long, v array<double>, leaves array<long>"
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    def one_of(count: int) -> Column:
+        return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
+
     # Equal queries are searched once; each leaves itself out afterwards.
     asking = rows.filter("asks").groupBy("v").agg(F.min("id").alias("id"))
-    found = (asking.select("id", "v").mapInPandas(ask, shape).groupBy("task")
-             .cogroup(places.mapInPandas(file, shape).groupBy("task"))
+    shape = "task long, id long, v array<double>"
+    asked = asking.select("id", "v").mapInPandas(ask, f"{shape}, leaves array<long>")
+    filed = places.mapInPandas(file, f"{shape}, leaf long")
+    found = (asked.withColumn("block", one_of(blocks)).withColumn("part", every(parts)).groupBy("task", "part", "block")
+             .cogroup(filed.withColumn("part", one_of(parts)).withColumn("block", every(blocks)).groupBy("task", "part", "block"))
              .applyInPandas(search, "first long, id long, score double"))
     best = Window.partitionBy("first").orderBy(F.desc("score"), "id")
     found = found.distinct().withColumn("place", F.row_number().over(best)).filter(F.col("place") <= k + 1)
@@ -168,29 +184,50 @@ def _search(asked: pd.DataFrame, filed: pd.DataFrame, k: int) -> pd.DataFrame:
     """The best of one task's leaves for each query that visits them."""
     if asked.empty or filed.empty:
         return pd.DataFrame({"first": [], "id": [], "score": []}, dtype=np.int64).astype({"score": float})
-    ids, vectors = filed["id"].to_numpy(), np.stack(filed["v"])
-    leaf = np.concatenate(filed["leaves"].to_numpy())
-    holder = np.repeat(np.arange(len(filed)), filed["leaves"].str.len())
-    order = np.argsort(leaf, kind="stable")
-    leaf, holder = leaf[order], holder[order]
-    known, starts = np.unique(leaf, return_index=True)
-    ends = np.append(starts[1:], len(leaf))
-    members = {x: holder[a:b] for x, a, b in zip(known, starts, ends)}
-    out = []
-    for query, v, leaves in zip(asked["id"], asked["v"], asked["leaves"]):
-        inside = [members[x] for x in leaves if x in members]
-        if not inside:
-            continue
-        rows = np.unique(np.concatenate(inside))
-        rough = vectors[rows] @ v
-        if len(rows) > k:
-            least = np.partition(rough, len(rows) - k)[len(rows) - k]
-            rows = rows[rough >= least - 1e-9 * (1 + abs(least))]
+    filed = filed.sort_values("leaf", kind="stable")
+    ids, vectors, leaf = filed["id"].to_numpy(), np.stack(filed["v"]), filed["leaf"].to_numpy()
+    names, queries = asked["id"].to_numpy(), np.stack(asked["v"])
+    wanted = np.concatenate(asked["leaves"].to_numpy())
+    asker = np.repeat(np.arange(len(asked)), asked["leaves"].str.len())
+    order = np.argsort(wanted, kind="stable")
+    wanted, asker = wanted[order], asker[order]
+    # The k best products of each query so far; what falls clearly below the last of them is out.
+    best = np.full((len(asked), k), -np.inf)
+    kept, held = [], 0
+
+    def ranked() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The k best kept rows of each query, ties to the smaller id."""
+        query, row, rough = (np.concatenate(x) for x in zip(*kept))
+        near = rough >= _nearly(best.min(axis=1))[query]
+        query, row = query[near], row[near]
         # Summed in one fixed order, so that equal vectors score exactly alike wherever they are found.
-        score = np.cumsum(vectors[rows] * v, axis=1)[:, -1]
-        best = np.lexsort((ids[rows], -score))[:k]
-        out.append((np.full(len(best), query), ids[rows][best], score[best]))
-    if not out:
+        score = np.zeros(len(query))
+        for a, b in zip(queries.T, vectors.T):
+            score += a[query] * b[row]
+        order = np.lexsort((ids[row], -score, query))
+        query, row, score = query[order], row[order], score[order]
+        first = np.arange(len(query)) - np.searchsorted(query, query) < k
+        return query[first], row[first], score[first]
+
+    for own in np.unique(leaf):
+        first, end = np.searchsorted(leaf, (own, own + 1))
+        visitors = asker[slice(*np.searchsorted(wanted, (own, own + 1)))]
+        step = max(1, PRODUCTS // (end - first))
+        for start in range(0, len(visitors), step):
+            who = visitors[start:start + step]
+            rough = queries[who] @ vectors[first:end].T
+            best[who] = np.partition(np.hstack([best[who], rough]), -k, axis=1)[:, -k:]
+            query, row = np.nonzero(rough >= _nearly(best[who].min(axis=1))[:, None])
+            kept.append((who[query], first + row, rough[query, row]))
+            held += len(query)
+            if held > 2 * PRODUCTS:
+                kept, held = [ranked()], 0
+    if not kept:
         return _search(asked.iloc[:0], filed, k)
-    first, found, score = (np.concatenate(x) for x in zip(*out))
-    return pd.DataFrame({"first": first, "id": found, "score": score})
+    query, row, score = ranked()
+    return pd.DataFrame({"first": names[query], "id": ids[row], "score": score})
+
+
+def _nearly(score: np.ndarray) -> np.ndarray:
+    """Slightly less than a score, by more than the order of summing can change it."""
+    return np.where(np.isfinite(score), score - 1e-9 * (1 + np.abs(score)), -np.inf)
