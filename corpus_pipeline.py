@@ -22,7 +22,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group that shares most word shingles."""
+    """Keep one document, that with the smallest id, of each group that shares most word shingles.
+
+    Rows that repeat an id are one document: they stay or go together.  Rows without an id stay.
+    """
     groups = ngram_join.similar_groups(docs)
     others = groups.filter("doc_id <> component_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
