@@ -118,3 +118,17 @@ def test_mix_follows_targets(spark):
     assert abs(nulls - 1 / 3) < 0.04
     assert sorted(mixed.collect()) == sorted(mixing.mix(docs.repartition(5), {"source": {"big": 3, "small": 1}, "lang": 1.0}).collect())
     assert mixing.mix(docs.limit(0), {"source": 0.5}).count() == 0
+
+
+def test_mix_keeps_rare_values_without_shrinking_the_rest(spark):
+    rows = [(i, "big" if i % 3 else "small", "en" if i % 4 else "de", 10) for i in range(6000)]
+    rows += [(-1, "rare", "en", 2), (-2, "small", None, 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, n_tokens int")
+    targets = {"source": 0.5, "lang": 0.9}
+    for keep, want in ((None, mixing.KEEP), (0.4, 0.4), (1.0, 1.0)):
+        mixed = mixing.mix(docs, targets, keep=keep).collect()
+        assert abs(len(mixed) / len(rows) - want) < 0.03
+        assert {-1, -2} <= {r.doc_id for r in mixed}
+    mixed = mixing.mix(docs, targets, keep=0.4).collect()
+    # Two thirds and one third, each to the power of 0.5.
+    assert abs(sum(r.source == "big" for r in mixed) / len(mixed) - 0.586) < 0.03
