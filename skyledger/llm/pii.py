@@ -25,8 +25,18 @@ FORMS = {
     "card": r"(?:\G|(?<![0-9]))[0-9](?:[\x20-]?[0-9]){13,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: A word with a digit or an at sign: what a pattern may introduce.
-_IDENTIFIER = r"(?<!\S)(?=\S*[0-9@])\S++"
+#: What a pattern may introduce, with the fewest and most digits: looser forms, each the kind's own reading of a text.
+#: A number that is long enough without spaces ends at the next one; otherwise groups of digits are taken together.
+_OPEN = r"(?:\((?=[0-9]++\)[\x20.-]*+[0-9]))?"
+NEAR = {
+    "email": (r"(?<!\S)(?=[^\s@]*+@)\S++", 0, None),
+    "ip": (r"(?<![\p{L}\p{N}.])[0-9]++(?:\.[0-9]++){2,}+(?![\p{L}\p{N}])", 3, None),
+    "card": (r"(?<![\p{L}\p{N}])(?:[0-9](?:[.-]{0,2}[0-9]){11,}+|[0-9]{3,6}(?:[\x20.-]{1,2}[0-9]{3,6}){2,3}(?:[\x20.-][0-9]{3})?)"
+             r"(?![\p{L}\p{N}])", 12, None),
+    "phone": (rf"(?<![\p{{L}}\p{{N}}])\+?{_OPEN}(?:[0-9](?:[().-]{{0,2}}[0-9]){{6,}}+|[0-9]{{1,6}}(?:[\x20().-]{{1,3}}[0-9]{{2,6}}){{1,4}})"
+              r"(?![\p{L}\p{N}]|[.-][0-9])", 7, 15),
+}
+_AROUND = r"[\p{P}\p{S}&&[^@]]+"
 _SPAN = "array<struct<start:int,end:int,kind:int,value:string>>"
 
 
@@ -84,17 +94,31 @@ def seeds(text: Column) -> Column:
         a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["kind"] - b["kind"]).cast("int"))
 
 
-def _shape(value: Column) -> Column:
-    """The kind whose form a string comes nearest to, or null."""
-    digits = F.length(_digits(value))
-    return (F.when(F.contains(value, F.lit("@")), 0).when(value.rlike(r"^[0-9]+(\.[0-9]+){2,}$"), 1)
-            .when(value.startswith("+") & (digits >= 7), 3).when(value.rlike("^[0-9-]+$") & (digits >= 12), 2)
-            .when(value.rlike("^[0-9().-]+$") & (digits >= 7), 3))
+def _near(text: Column, base: Column) -> Column:
+    """Spans that come near to the form of a kind and touch no span of regular form."""
+    none = F.array().cast(_SPAN)
+
+    def bare(x: Column) -> Column:
+        """The span without punctuation around it."""
+        value = F.regexp_replace(x["value"], f"^{_AROUND}", "")
+        start = x["end"] - F.length(value)
+        value = F.regexp_replace(value, f"{_AROUND}$", "")
+        return F.struct(start.cast("int").alias("start"), (start + F.length(value)).cast("int").alias("end"), x["kind"].alias("kind"), value.alias("value"))
+
+    def spans(i: int, kind: str) -> Column:
+        form, fewest, most = NEAR[kind]
+        found = _found(text, form, i)
+        if kind == "email":
+            return F.when(F.contains(text, F.lit("@")), F.transform(found, bare)).otherwise(none)
+        return F.filter(found, lambda x: F.length(_digits(x["value"])).between(fewest, most or 1 << 30))
+
+    return F.filter(F.concat(*(spans(i, kind) for i, kind in enumerate(KINDS))),
+                    lambda x: ~F.exists(base, lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])))
 
 
 def _before(text: Column, start: Column) -> Column:
     """The word before a position, in lower case and without punctuation around it."""
-    word = F.regexp_extract(F.substr(text, F.greatest(start - 39, F.lit(1)), F.least(start, F.lit(40))), r"(\S+)\s*$", 1)
+    word = F.regexp_extract(F.substr(text, F.greatest(start - 39, F.lit(1)), F.least(start, F.lit(40))), r"(\S+)[\s\p{P}\p{S}]*$", 1)
     return F.lower(F.regexp_replace(word, r"^[\p{P}\p{S}]+|[\p{P}\p{S}]+$", ""))
 
 
@@ -109,13 +133,11 @@ def find(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     text = F.coalesce(F.col(text_column), F.lit(""))
     based = docs.withColumn("base", seeds(text)).withColumn("_key", F.xxhash64(F.col(id_column), text))
     # Strings that look like identifiers, with the word before them and their kind if they are seeds.
-    seen = based.filter(text.rlike("[0-9@]")).select("_key", "base", text.alias("_text"), F.explode(F.concat(F.filter(
-        _found(text, _IDENTIFIER, -1), lambda x: _shape(x["value"]).isNotNull() & ~F.exists(
-            "base", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))), "base")).alias("x"))
-    mentions = work.save(seen.select(
-        "_key", F.col("x.start").alias("start"), F.col("x.end").alias("end"), F.xxhash64("x.value").alias("instance"), (F.col("x.kind") >= 0).alias("seed"),
-        F.when(F.col("x.kind") >= 0, F.col("x.kind")).otherwise(_shape(F.col("x.value"))).alias("kind"), "x.value",
-        _before(F.col("_text"), F.col("x.start")).alias("pattern")).filter("pattern <> '' or seed"), "mentions")
+    seen = based.filter(text.rlike("[0-9@]")).select("_key", text.alias("_text"), F.explode(F.concat(
+        F.transform("base", lambda x: F.struct(x.alias("span"), F.lit(True).alias("seed"))),
+        F.transform(_near(text, F.col("base")), lambda x: F.struct(x.alias("span"), F.lit(False).alias("seed"))))).alias("x"))
+    mentions = work.save(seen.select("_key", "x.span.*", F.xxhash64("x.span.value").alias("instance"), "x.seed", _before(
+        F.col("_text"), F.col("x.span.start")).alias("pattern")).filter("pattern <> '' or seed"), "mentions")
     graph = mentions.filter("pattern <> ''").groupBy("pattern", "kind", "instance").agg(F.max("seed").alias("seed"))
     graph = work.save(graph.withColumn("sure", F.col("seed").cast("double")), "graph")
     for _ in range(rounds):

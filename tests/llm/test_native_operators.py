@@ -61,6 +61,23 @@ def test_patterns_find_irregular_identifiers(spark):
     assert pii.find(frame.limit(0)).count() == 0
 
 
+def test_patterns_find_identifiers_as_people_write_them(spark):
+    """Punctuation around an identifier and spaces or brackets within it don't hide it."""
+    # Numbers and addresses made up for the test, after published test card numbers.
+    valid = ["4111111111111111", "5500000000000004", "340000000000009", "30000000000004", "6011000000000004", "3530111333300000"]
+    rows = [x for i, card in enumerate(valid) for x in (f"by card {card} today", f"my phone +1 555 123 45{i}0 now", f"to mail a{i}@example.com now")]
+    forms = {
+        "card 4111111111111112, then": "card [card], then", "by card 4111111111111112.": "by card [card].",
+        "card 4111 1111 1111 1112 today": "card [card] today", "card: (4111-1111-1111-1112)": "card: ([card])",
+        "phone (555) 123-4567 now": "phone [phone] now", "phone 555.123.4567.": "phone [phone].", "phone 555-1234 12 times": "phone [phone] 12 times",
+        "mail <someone@localhost>, please": "mail <[email]>, please",
+        "order 4111 1111 1111 1112, shipped": "order 4111 1111 1111 1112, shipped", "order (555) 123-4567.": "order (555) 123-4567.",
+    }
+    frame = spark.createDataFrame(list(enumerate([*rows, *forms])), "doc_id long, text string")
+    clean = {r.text: r.clean for r in pii.find(frame).select("text", pii.redact(F.col("text"), F.col("spans")).alias("clean")).collect()}
+    assert {x: clean[x] for x in forms} == forms
+
+
 def test_fingerprints_tell_texts_apart_and_locate_edits(spark):
     lines = [f"paragraph {i} says something of its own" for i in range(40)]
     changed = [*lines]
