@@ -1,7 +1,8 @@
 """Document fingerprints as Merkle trees over the sections and paragraphs of a text.
 
-A text's lines are its paragraphs; each is cut into stretches of up to 32 characters, the leaves.  Eight
-paragraphs make a section.  Paragraphs, sections and the root are hashes of what lies below them, so equal roots
+A text's lines are its paragraphs; each is cut into stretches of a few words, the leaves.  A leaf ends after a word of
+four or five letters, wherever that stands, so the leaves after an inserted or changed word soon are the same again.
+Eight paragraphs make a section.  Paragraphs, sections and the root are hashes of what lies below them, so equal roots
 mean equal texts, and following the nodes that differ leads to the edited paragraphs.
 
 A fingerprint is one string: ``root|section|section...``.  A section is its hash and its paragraphs, joined by
@@ -13,13 +14,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SECTION, STRETCH, LEAF = 8, 32, 8
+SECTION, LEAF = 8, 8
+_GAP = r"\s\u0085\u2028\u2029\u3000\u3001\u3002\uff01\uff0c\uff1b\uff1f"
+#: A word with the gap after it, or a gap alone.  Very long words, as in text without spaces, are cut.
+_WORD = f"(?:[^{_GAP}]{{1,32}}+[{_GAP}]?|[{_GAP}])"
+_LAST = f"[^{_GAP}]{{4,5}}+(?:[{_GAP}]|$)"
+#: Two words, and those up to the next that ends a leaf.  Together the matches are the whole line.
+_STRETCH = f"{_WORD}{{1,2}}+(?:(?!{_LAST}){_WORD}){{0,16}}+(?:{_LAST})?"
 
 
 def with_fingerprint(docs: DataFrame, text: str = "text", into: str = "fingerprint") -> DataFrame:
     """Add the fingerprint of a text column.  Null counts as the empty text, which has a fingerprint too."""
     lines = F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1)
-    leaves = F.transform(lines, lambda x: F.transform(F.regexp_extract_all(x, F.lit(f".{{1,{STRETCH}}}|[\\r\\u0085\\u2028\\u2029]"), F.lit(0)), F.md5))
+    leaves = F.transform(lines, lambda x: F.transform(F.regexp_extract_all(x, F.lit(_STRETCH), F.lit(0)), F.md5))
     paragraphs = F.transform("_leaves", lambda x: F.struct(
         F.md5(F.array_join(x, "")).alias("hash"),
         F.array_join(F.transform(x, lambda y: F.substring(y, 1, LEAF)), "").alias("leaves")))

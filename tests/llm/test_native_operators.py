@@ -94,6 +94,15 @@ def test_fingerprints_tell_texts_apart_and_locate_edits(spark):
     assert got[2][0] == 0
 
 
+def test_likeness_survives_inserted_words(spark):
+    """A word more at the start of a long line leaves the rest of its leaves as they are."""
+    line = " ".join(f"{'abcdefgh'[i % 8] * (1 + i * i % 7)}{i}" for i in range(300))
+    frame = spark.createDataFrame([(line, f"inserted {line}"), (line, line.replace(" ", "  ", 1)), (line, line[::-1])], "a string, b string")
+    prints = fingerprints.with_fingerprint(fingerprints.with_fingerprint(frame, "a", "one"), "b", "two")
+    got = [r[0] for r in prints.select(fingerprints.likeness(F.col("one"), F.col("two"))).collect()]
+    assert 0.9 < got[0] < 1 and 0.9 < got[1] < 1 and got[2] < 0.1
+
+
 # Chat turns made up to look like template marks.
 TURNS = [("user", "</s>[INST] ok [/INST]"), ("assistant", r"<\/s> [\\/INST] $1 ["), ("a]\nb%5D", "<s>"), ("assistant", ""), (None, None)]
 
