@@ -5,12 +5,8 @@ stored file with its whole text.  Every object is considered whatever its
 name.  A body becomes a bronze row when it is exactly one JSON object and
 every present value reads as its type; anything else is a reject.
 
-Bodies are parsed once with ``from_json`` over the fixed reading schema with
-every field read as text.  They are read as the one element of an array: the
-parser stops after the first value of a text, but not before the end of an
-array, so text after the object is noticed.  Catalyst prunes the
-JSON schema to the fields a query uses, so a query that only needs a few
-reading fields parses only those.
+Bodies are parsed once, over the fixed reading schema with every field read
+as text.
 """
 
 from __future__ import annotations
@@ -19,30 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyledger.functions import coerce
+from skyledger.functions import coerce, json_text
 from skyledger.schemas import BRONZE_COLUMNS, READING_FIELDS
 
 RAW_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True) for n, _ in READING_FIELDS])
 
 
-def only_object(body: Column, schema: T.DataType) -> Column:
-    """The body parsed with ``schema``; NULL unless it is exactly one JSON object."""
-    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(schema))
-    return F.when(F.ltrim(body).startswith("{") & (F.size(parsed) == 1), F.get(parsed, F.lit(0)))
-
-
-def raw_fields(body: Column) -> Column:
-    """The body parsed as text fields; NULL unless it is one object."""
-    return only_object(body, RAW_SCHEMA)
-
-
 def _not_an_object_reason(body: Column) -> Column:
-    head = F.ltrim(body)
+    text = json_text.trimmed(body)
     return (
-        F.when(F.trim(body) == "", "empty body")
-        .when(F.trim(body) == "null", "JSON null instead of an object")
-        .when(head.startswith("["), "top-level array instead of one object")
-        .when(head.startswith("{"), "malformed or truncated JSON object")
+        F.when(text == "", "empty body")
+        .when(text == "null", "JSON null instead of an object")
+        .when(text.startswith("["), "top-level array instead of one object")
+        .when(text.startswith("{"), "malformed or truncated JSON object, or text after it")
         .otherwise("not JSON text")
     )
 
@@ -68,19 +53,8 @@ def typed_reading(raw: Column) -> dict[str, Column]:
 
 
 def parse_objects(landing: DataFrame, keep_body: bool = False) -> DataFrame:
-    """One row per landing row: the key, size, landing time, typed fields and reject reason.
-
-    The parsed struct comes out of a one-element ``inline`` so that later
-    filters on derived columns stay above it: pushed below a plain
-    projection, they would inline ``from_json`` and parse every body twice.
-    """
-    parsed = landing.select(
-        "object_key",
-        "size_bytes",
-        "landed_at",
-        "body",
-        F.inline(F.array(F.struct(raw_fields(F.col("body")).alias("_raw")))),
-    )
+    """One row per landing row: the key, size, landing time, typed fields and reject reason."""
+    parsed = json_text.with_only_object(landing.select("object_key", "size_bytes", "landed_at", "body"), RAW_SCHEMA, "_raw")
     raw = F.col("_raw")
     typed = typed_reading(raw)
     return parsed.select(

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyledger.functions import coerce
-from skyledger.operators.bronze import only_object, parse_objects
+from skyledger.functions import coerce, json_text
+from skyledger.operators.bronze import parse_objects
 from skyledger.schemas import INTEGER_FIELDS, NUMERIC_FIELDS, READING_FIELDS, READING_NAMES
 
 _KNOWN_KEYS = READING_NAMES + ["source_file"]
@@ -25,23 +25,15 @@ def accepted_objects(landing: DataFrame) -> DataFrame:
     (``_num``), which tells a number from numeric text.  Copies of a key are
     not removed: the reports count distinct keys in their final aggregate.
     """
-    parsed = landing.select(
-        "object_key",
-        F.inline(
-            F.array(
-                F.struct(
-                    only_object(F.col("body"), T.MapType(T.StringType(), T.StringType())).alias("_m"),
-                    F.from_json("body", _NUMBER_TOKENS).alias("_num"),
-                )
-            )
-        ),
-    )
+    as_text = T.MapType(T.StringType(), T.StringType())
+    parsed = json_text.with_only_object(landing.select("object_key", "body"), as_text, "_m")
     m = F.col("_m")
     unreadable = [coerce.coerce_failed(m[n], k) for n, k in READING_FIELDS if k != "string"]
     bad = unreadable[0]
     for u in unreadable[1:]:
         bad = bad | u
-    return parsed.filter(m.isNotNull() & ~bad)
+    numbers = F.from_json("body", _NUMBER_TOKENS).alias("_num")
+    return parsed.filter(m.isNotNull() & ~bad).select("object_key", "_m", F.inline(F.array(F.struct(numbers))))
 
 
 def unknown_field_report(landing: DataFrame) -> DataFrame:

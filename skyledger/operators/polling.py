@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skyledger.functions import coerce, json_text
 from skyledger.schemas import READING_NAMES
 
-CORRUPT = "_corrupt_record"
-
 _D, _L, _S = T.DoubleType(), T.LongType(), T.StringType()
 
 
@@ -25,7 +24,8 @@ def _struct(**fields: T.DataType) -> T.StructType:
 
 
 # Only the paths a reading uses.  Integer-valued fields are read as doubles so
-# that fractions can truncate toward zero rather than fail the parse.
+# that fractions can truncate toward zero rather than fail the parse.  Numbers
+# that may be absent are read as text, which tells an unreadable one from none.
 PAYLOAD_SCHEMA = T.StructType(
     [
         T.StructField("coord", _struct(lat=_D, lon=_D)),
@@ -34,14 +34,13 @@ PAYLOAD_SCHEMA = T.StructType(
             "main",
             _struct(temp=_D, feels_like=_D, temp_min=_D, temp_max=_D, pressure=_D, humidity=_D),
         ),
-        T.StructField("visibility", _D),
-        T.StructField("wind", _struct(speed=_D, deg=_D, gust=_D)),
-        T.StructField("rain", T.StructType([T.StructField("1h", _D)])),
-        T.StructField("snow", T.StructType([T.StructField("1h", _D)])),
+        T.StructField("visibility", _S),
+        T.StructField("wind", _struct(speed=_D, deg=_S, gust=_S)),
+        T.StructField("rain", T.StructType([T.StructField("1h", _S)])),
+        T.StructField("snow", T.StructType([T.StructField("1h", _S)])),
         T.StructField("clouds", _struct(all=_D)),
         T.StructField("dt", _L),
         T.StructField("sys", _struct(country=_S, sunrise=_L, sunset=_L)),
-        T.StructField(CORRUPT, _S),
     ]
 )
 
@@ -64,6 +63,10 @@ REQUIRED_PATHS = [
 ]
 
 
+# Numbers that count as 0 when absent.
+OPTIONAL_NUMBERS = ["visibility", "wind.deg", "wind.gust", "rain.1h", "snow.1h"]
+
+
 def _p(path: str) -> Column:
     col = F.col("_p")
     for part in path.split("."):
@@ -72,34 +75,26 @@ def _p(path: str) -> Column:
 
 
 def parsed_responses(responses: DataFrame) -> DataFrame:
-    """Responses with their parsed payload (fenced so filters do not re-parse it)."""
-    return responses.select(
-        "request_id",
-        "station_id",
-        "requested_at",
-        "http_status",
-        "body",
-        F.inline(
-            F.array(
-                F.struct(
-                    F.from_json("body", PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT}).alias("_p")
-                )
-            )
-        ),
-    )
+    """Responses with their payload as ``_p``; NULL if the body is not exactly one JSON object."""
+    columns = responses.select("request_id", "station_id", "requested_at", "http_status", "body")
+    return json_text.with_only_object(columns, PAYLOAD_SCHEMA, "_p")
 
 
 def response_problem(known_station: Column) -> Column:
     """Why a response cannot become a reading; NULL when it can."""
     missing = [F.when(_p(path).isNull(), F.lit(f"missing {label}")) for path, label in REQUIRED_PATHS]
+    unreadable = [
+        F.when(coerce.coerce_failed(_p(path), "double"), F.lit(f"{path} is not a number")) for path in OPTIONAL_NUMBERS
+    ]
     status = F.col("http_status")
     return (
         F.when(status.isNull(), "request timed out")
         .when(status != 200, F.concat(F.lit("http status "), status.cast("string")))
-        .when(F.col("body").isNull() | F.col("_p").isNull() | _p(CORRUPT).isNotNull(), "body is not a JSON object")
+        .when(F.col("_p").isNull(), "body is not a JSON object")
         .otherwise(
             F.coalesce(
                 *missing,
+                *unreadable,
                 F.when(F.coalesce(F.size(_p("weather")), F.lit(-1)) < 1, F.lit("empty weather list")),
                 F.when(~known_station, F.lit("station not in registry")),
             )
@@ -111,8 +106,8 @@ def _epoch(path: str) -> Column:
     return F.timestamp_seconds(_p(path))
 
 
-def _truncated_int(path: str) -> Column:
-    return F.coalesce(_p(path), F.lit(0.0)).try_cast("int")
+def _or_zero(path: str) -> Column:
+    return coerce.typed_value(_p(path), "double")
 
 
 def reading_columns(stations_alias: str = "st") -> dict[str, Column]:
@@ -130,13 +125,13 @@ def reading_columns(stations_alias: str = "st") -> dict[str, Column]:
         "temp_max": _p("main.temp_max"),
         "humidity_pct": _p("main.humidity").try_cast("int"),
         "pressure_hpa": _p("main.pressure").try_cast("int"),
-        "visibility_meters": _truncated_int("visibility"),
+        "visibility_meters": _or_zero("visibility").try_cast("int"),
         "cloud_cover_pct": _p("clouds.all").try_cast("int"),
         "wind_speed_mps": _p("wind.speed"),
-        "wind_direction_deg": _truncated_int("wind.deg"),
-        "wind_gust_mps": F.coalesce(_p("wind.gust"), F.lit(0.0)),
-        "rain_1h_mm": F.coalesce(_p("rain")["1h"], F.lit(0.0)),
-        "snow_1h_mm": F.coalesce(_p("snow")["1h"], F.lit(0.0)),
+        "wind_direction_deg": _or_zero("wind.deg").try_cast("int"),
+        "wind_gust_mps": _or_zero("wind.gust"),
+        "rain_1h_mm": _or_zero("rain.1h"),
+        "snow_1h_mm": _or_zero("snow.1h"),
         "weather_main": first["main"],
         "weather_description": first["description"],
         "weather_icon": first["icon"],

@@ -85,6 +85,17 @@ def test_rejects(spark):
     assert len(rows) == 1 and rows[0].temperature_celsius == 0.0 and rows[0].city_name is None
 
 
+def test_only_a_body_that_is_exactly_one_object_loads(spark):
+    one = body()
+    # Made-up bodies: an object with something before or after it.
+    bad = [one + "]", one + "] trailing text", one + " trailing text", one + one, one + "," + one, one + ",",
+           one + ',{"_end":"1"}] x', one + "]" + one, "// note\n" + one, "\ufeff" + one]
+    good = [one, "\n\t " + one + " \r\n"]
+    df = landing(spark, {f"k/{i}": text for i, text in enumerate(good + bad)})
+    assert {r.source_file for r in bronze.bronze_rows(df).collect()} == {"k/0", "k/1"}
+    assert {r.object_key for r in bronze.rejected_objects(df).collect()} == {f"k/{i}" for i in range(2, 12)}
+
+
 def test_key_listed_twice_counts_once(spark):
     text = body()
     df = landing(spark, {"k/a.json": text}).unionByName(landing(spark, {"k/a.json": text}))

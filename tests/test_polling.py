@@ -86,6 +86,20 @@ def test_landing_round_trip(spark, sf_small, tmp_path):
     assert ok, msg
 
 
+def test_a_response_with_text_after_it_is_rejected_alone(spark, odd_dir):
+    good = tables.api_responses(spark, odd_dir).join(tables.stations(spark, odd_dir).select("station_id"), "station_id", "left_semi")
+    row = next(r for r in good.filter("http_status = 200").collect() if _flatten(r.asDict(), {r.station_id: "x"}))
+    # Made-up endings and an unreadable number in an otherwise good response.
+    p = json.loads(row.body)
+    bodies = [row.body, row.body + " x", row.body + "]", row.body + row.body, "[" + row.body + "]",
+              json.dumps(p | {"visibility": "far"}), json.dumps({k: v for k, v in p.items() if k != "visibility"})]
+    rows = [(f"r{i}", row.station_id, row.requested_at, 200, 5, text) for i, text in enumerate(bodies)]
+    made = spark.createDataFrame(rows, "request_id string, station_id string, requested_at timestamp, http_status int, elapsed_ms int, body string")
+    readings, rejects = polling.flatten_responses(made, tables.stations(spark, odd_dir))
+    assert {r.ingestion_id: r.visibility_meters for r in readings.collect()} == {"r0": int(p.get("visibility") or 0), "r6": 0}
+    assert {r.request_id for r in rejects.collect()} == {"r1", "r2", "r3", "r4", "r5"}
+
+
 def test_non_ascii_names_written_unescaped(spark):
     readings = spark.createDataFrame(
         [("id-1", "1", "Mépolis")], "ingestion_id string, city_id string, city_name string"
