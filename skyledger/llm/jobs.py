@@ -11,7 +11,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import bpe, mixing, neighbours, ngram_join, pii, quality, token_counts, toxicity
+from skyledger.llm import (
+    bpe,
+    fill_middle,
+    mixing,
+    neighbours,
+    ngram_join,
+    pii,
+    quality,
+    quality_rules,
+    token_counts,
+    toxicity,
+    whitening,
+)
 from skyledger.llm.toxicity import held_out
 from skyledger.sources.tables import read_table
 
@@ -88,3 +100,34 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     return mixing.mix(docs.select("doc_id", "source", "lang", mixing.text_topic(text).alias("topic"),
                                   mixing.token_weight(text).alias("n_tokens")), MIX)
+
+
+def whitened_vectors(spark: SparkSession, folder: str, components: int = 32) -> DataFrame:
+    """Every vector along the components that hold most of the variance, one row for each vector and component."""
+    rows, size = whitening.usable(read_table(spark, folder, "embeddings"))
+    model = whitening.fit(rows, size, components)
+    shape = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if model is None or not len(model.variances):
+        return spark.createDataFrame([], shape)
+    explained = F.array(*(F.lit(float(x)) for x in model.explained))
+    return whitening.whiten(rows, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"), "whitened", F.get(explained, F.col("place")).alias("explained"),
+        F.lit(whitening.identity_error(rows, model)).alias("identity_error"))
+
+
+def middle_filling(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange every document for filling in its middle, and bring it back; hashes of both let others be compared."""
+    docs = fill_middle.transform(read_table(spark, folder, "documents"))
+    return fill_middle.restore(docs.withColumn("output_sha256", F.sha2("output", 256))).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", F.sha2("text", 256).alias("restored_sha256"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure every document and judge it by the quality rules."""
+    judged = quality_rules.judge(read_table(spark, folder, "documents").select("doc_id", "text"))
+    base = [rule.measure for rule in quality_rules.BASE_RULES]
+    return judged.select(
+        "doc_id", *(f"measures.{x}" for x in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
+        F.arrays_overlap("broken_rules", F.array(*map(F.lit, base))).alias("base_failed"),
+        (F.size("broken_rules") == 0).alias("kept"), "broken_rules")
