@@ -1,7 +1,7 @@
 """The layer graph: landing → bronze → kept → silver / dead letter → gold.
 
-``Layers`` wires the operators together lazily.  Nothing is computed or
-cached here; each property is a DataFrame whose plan starts at the landing
+``Layers`` wires the operators together lazily.  Only ``anomalies`` computes
+something at once, its silver rows; each property is a DataFrame whose plan starts at the landing
 objects (or at stored tables, when built with ``Layers.from_tables``), and
 Spark reuses identical exchanges when one query reads several layers.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from skyledger import config
 from skyledger.operators import anomalies, bronze, dedup, hourly, silver, snapshot
+from skyledger.session import shared_root
 
 
 @dataclass
@@ -33,8 +34,6 @@ class Layers:
         """
         if self.stored_bronze is not None:
             return self
-        from skyledger.session import shared_root
-
         shared_root(self.landing.sparkSession)
         parsed = self.bronze_candidates.checkpoint(eager=True)
         out = Layers(landing=self.landing, cfg=self.cfg)
@@ -105,7 +104,12 @@ class Layers:
 
     @cached_property
     def anomalies(self) -> DataFrame:
-        return anomalies.flag_anomalies(self.silver, self.cfg.anomaly)
+        """Flagged silver rows.  The rolling baseline reads silver twice, so silver is checkpointed if not stored."""
+        rows = self.silver
+        if self.stored_silver is None:
+            shared_root(rows.sparkSession)
+            rows = rows.checkpoint()
+        return anomalies.flag_anomalies(rows, self.cfg.anomaly)
 
     @cached_property
     def latest(self) -> DataFrame:

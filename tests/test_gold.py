@@ -76,14 +76,14 @@ def test_frame_evicts_after_1441_rows(spark):
     start = ts("2026-02-02T00:00:00")
     rows = [{"temperature_celsius": t, "event_timestamp": start + dt.timedelta(minutes=i)} for i, t in enumerate(temps)]
     s = _silver(spark, rows)
-    for method in ("running_sums", "frame"):
+    for method in ("blocks", "frame"):
         out = anomalies.flag_anomalies(s, method=method).orderBy("event_timestamp").collect()
         assert out[1440].rolling_avg_temp == pytest.approx(10.02776, abs=1e-5)
         assert out[1441].rolling_avg_temp == pytest.approx(10.0, abs=1e-12)
         assert out[1441].rolling_std_temp == pytest.approx(0.0, abs=1e-9)
 
 
-def test_running_sums_match_frame_on_short_frames(spark):
+def test_blocks_match_frame_on_short_frames(spark):
     import random
 
     rnd = random.Random(7)
@@ -94,7 +94,7 @@ def test_running_sums_match_frame_on_short_frames(spark):
     ]
     s = _silver(spark, rows)
     rules = config.AnomalyRules(preceding_rows=25)
-    a = {r.source_file: r for r in anomalies.flag_anomalies(s, rules, "running_sums").collect()}
+    a = {r.source_file: r for r in anomalies.flag_anomalies(s, rules, "blocks").collect()}
     b = {r.source_file: r for r in anomalies.flag_anomalies(s, rules, "frame").collect()}
     assert a.keys() == b.keys()
     for k in a:
