@@ -4,37 +4,23 @@
 order, reading each layer back from storage before deriving the next so
 lineage stays short and no table is ever overwritten while it is read.
 
-``apply_new_objects`` absorbs objects that land after a refresh.  It appends
-their rows to bronze, then recomputes only what they can change:
-
-* silver and the dead-letter table for the (reading day, station) pairs the
-  new rows touch: a minute group lies within one day and one station, so
-  recomputing those groups from bronze is exact;
-* hourly rows for the city names whose silver rows changed;
-* anomaly flags for every station whose readings changed (a reading shifts
-  the rolling baseline of up to 1,440 later readings of its station);
-* the latest-reading state of the touched stations.
-
-The touched sets are joined without a broadcast hint: they grow with the
-batch, so the planner broadcasts them only when their measured size is under
-the broadcast threshold.  Partitions are replaced with dynamic partition
-overwrite from a staged copy.  The staged copies serve as a redo log: tables that
-are built from their own earlier rows are only overwritten once the new rows are
-stored, and a run that finds such a copy without its mark of completion, because
-an earlier run was stopped, finishes that overwrite first.
-When a replaced partition would become empty, the table is rewritten whole
-instead, so no stale partition survives.  Replaying the same objects is a
-no-op: keys already in bronze are not appended again, and the recomputation
-depends only on the stored tables.
+``ingest_bronze`` appends objects that land later and notes the stations and days they touch in the table
+``touched``.  ``refresh_layers`` then brings the other tables up to date, recomputing only what these can change:
+
+* silver and dead-letter partitions, one for each day and name that a touched station uses on a touched day;
+* hourly rows and anomaly flags of the names and stations in them (a reading shifts the rolling baseline of up
+  to 1,440 later readings of its station);
+* the snapshot, from each station's last day.
+
+Every table is derived from the one before it and never from its own rows.  A run that was stopped anywhere, even
+while it replaced a partition, is therefore made good by the next one: the touched stations and days are only
+forgotten when all tables are done, and keys already in bronze are not appended again.  One run at a time may write.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +46,7 @@ from skyledger.sources import storage
 BRONZE_PARTITIONS = ["ingest_date", "city_name"]
 SILVER_PARTITIONS = ["ingest_date", "city_name"]
 GOLD_PARTITIONS = ["city_name"]
+_TOUCHED = "ingest_date date, city_id string"
 
 SILVER_SCHEMA = struct_of(BRONZE_FIELDS + ENRICHMENT_FIELDS)
 DEAD_LETTER_SCHEMA = struct_of(BRONZE_FIELDS + [("is_valid", "boolean")] + ENRICHMENT_FIELDS)
@@ -78,11 +65,8 @@ ANOMALY_SCHEMA = struct_of(
 REJECT_SCHEMA = struct_of(
     [("object_key", "string"), ("size_bytes", "bigint"), ("landed_at", "timestamp"), ("reason", "string")]
 )
-_SNAPSHOT_STATE_COLUMNS = ["city_id"] + SNAPSHOT_COLUMNS
 SNAPSHOT_SCHEMA = struct_of([(f.name, f.dataType.simpleString()) for f in SILVER_SCHEMA.fields
                              if f.name in SNAPSHOT_COLUMNS])
-SNAPSHOT_STATE_SCHEMA = struct_of([("city_id", "string")] + [(f.name, f.dataType.simpleString())
-                                                           for f in SNAPSHOT_SCHEMA.fields])
 
 
 @dataclass(frozen=True)
@@ -95,9 +79,6 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def staging(self, run: str, name: str) -> str:
-        return f"{self.root}/_staging/{run}/{name}"
-
 
 class Refresher:
     def __init__(
@@ -138,9 +119,6 @@ class Refresher:
     def anomalies(self) -> DataFrame:
         return self._read("anomalies", ANOMALY_SCHEMA, ANOMALY_COLUMNS)
 
-    def snapshot_state(self) -> DataFrame:
-        return self._read("snapshot_state", SNAPSHOT_STATE_SCHEMA, _SNAPSHOT_STATE_COLUMNS)
-
     def snapshot(self) -> DataFrame:
         return self._read("snapshot", SNAPSHOT_SCHEMA, SNAPSHOT_COLUMNS)
 
@@ -148,28 +126,19 @@ class Refresher:
     def full_refresh(self, landing: DataFrame) -> DataFrame:
         """Rebuild every layer from ``landing`` and publish gold; returns row counts."""
         t = self.t
-        parsed = bronze.parse_objects(landing).persist(StorageLevel.MEMORY_AND_DISK)
-        accepted = parsed.filter(F.col("reject_reason").isNull()).withColumn("source_file", F.col("object_key"))
-        bronze_rows = bronze.with_partition_columns(accepted).select(*BRONZE_COLUMNS).distinct()
-        storage.overwrite_partitioned(bronze_rows, t.path("bronze"), BRONZE_PARTITIONS, t.fmt)
-        rejects = (
-            parsed.filter(F.col("reject_reason").isNotNull())
-            .select("object_key", "size_bytes", "landed_at", F.col("reject_reason").alias("reason"))
-            .dropDuplicates(["object_key"])
-        )
-        storage.overwrite_table(rejects, t.path("rejects"), t.fmt)
-        parsed.unpersist()
+        with storage.Scratch(self.spark, t.root) as scratch:
+            parsed = scratch.save(bronze.parse_objects(landing))
+            storage.overwrite_partitioned(_accepted(parsed), t.path("bronze"), BRONZE_PARTITIONS, t.fmt)
+            storage.overwrite_table(_rejected(parsed), t.path("rejects"), t.fmt)
         self._rebuild_from_bronze()
         return self.layer_counts()
 
     def _rebuild_from_bronze(self) -> None:
         t = self.t
-        kept = silver.validated(dedup.minute_winners(self.bronze()), self.cfg).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-        storage.overwrite_partitioned(silver.silver_rows(kept), t.path("silver"), SILVER_PARTITIONS, t.fmt)
-        storage.overwrite_table(silver.dead_letter_rows(kept), t.path("dead_letter"), t.fmt)
-        kept.unpersist()
+        with storage.Scratch(self.spark, t.root) as scratch:
+            kept = scratch.save(silver.validated(dedup.minute_winners(self.bronze()), self.cfg))
+            storage.overwrite_partitioned(silver.silver_rows(kept), t.path("silver"), SILVER_PARTITIONS, t.fmt)
+            storage.overwrite_partitioned(silver.dead_letter_rows(kept), t.path("dead_letter"), SILVER_PARTITIONS, t.fmt)
         self._rebuild_gold()
 
     def _rebuild_gold(self) -> None:
@@ -179,14 +148,18 @@ class Refresher:
         storage.overwrite_partitioned(
             anomalies.flag_anomalies(s, self.cfg.anomaly), t.path("anomalies"), GOLD_PARTITIONS, t.fmt
         )
-        latest = snapshot.latest_per_station(s).select(*_SNAPSHOT_STATE_COLUMNS)
-        storage.overwrite_table(latest, t.path("snapshot_state"), t.fmt)
         self._finish()
 
     def _finish(self) -> None:
-        storage.overwrite_table(self.snapshot_state().select(*SNAPSHOT_COLUMNS), self.t.path("snapshot"), self.t.fmt)
+        """Rebuild the snapshot, publish gold and forget what was touched."""
+        s = self.silver()
+        # Only each station's last day is read whole.
+        last_days = s.groupBy("city_id").agg(F.max("ingest_date").alias("ingest_date"))
+        latest = snapshot.latest_per_station(s.join(last_days, ["city_id", "ingest_date"], "left_semi"))
+        storage.overwrite_table(latest.select(*SNAPSHOT_COLUMNS), self.t.path("snapshot"), self.t.fmt)
         if self.publish_gold:
             self.publish()
+        storage.overwrite_table(self.spark.createDataFrame([], _TOUCHED), self.t.path("touched"), self.t.fmt)
 
     def publish(self) -> DataFrame:
         return catalog.publish(
@@ -227,8 +200,8 @@ class Refresher:
         """Add rows to silver that the refresh itself does not give, and rebuild gold with them.
 
         The rows, which have silver's columns and may have more, are also stored as table ``name``, which is
-        returned.  Rows added before are not added again, so an interrupted call can be repeated.  A full refresh
-        builds silver anew without them; call this again afterwards.
+        returned.  Rows added before are not added again, so an interrupted call can be repeated.  Any refresh
+        that rebuilds their partitions leaves them out; call this again afterwards.
         """
         path = self.t.path(name)
         before = storage.read_layer_or_empty(self.spark, path, rows.schema, self.t.fmt).select("source_file")
@@ -241,190 +214,97 @@ class Refresher:
         return stored
 
     # incremental -------------------------------------------------------------
-    def apply_new_objects(self, landing: DataFrame, run: str | None = None) -> None:
+    def apply_new_objects(self, landing: DataFrame) -> None:
         """Absorb newly landed objects into every layer (see the module notes)."""
-        run = run or uuid.uuid4().hex[:12]
-        self._finish_interrupted()
         if not storage.layer_exists(self.spark, self.t.path("bronze")):
             self.full_refresh(landing)
             return
-        if not storage.layer_exists(self.spark, self.t.path("silver")):
-            # Bronze exists (for example from a bronze-only stream) but no layer
-            # was derived from it yet: append, then build everything from bronze.
-            self.ingest_bronze(landing, run)
-            self._rebuild_from_bronze()
-            return
-        scope = self.ingest_bronze(landing, run)
-        if scope is not None:
-            self._refresh_downstream(*scope, run=run)
+        self.ingest_bronze(landing)
+        self.refresh_layers()
 
-    def ingest_bronze(self, landing: DataFrame, run: str | None = None):
+    def ingest_bronze(self, landing: DataFrame) -> None:
         """Append the accepted rows of ``landing`` that bronze lacks, and record rejects.
 
-        Earlier bronze rows are never rewritten.  Returns the touched
-        ``(day, station)`` pairs and days, or None when nothing was read.
+        Earlier bronze rows are never rewritten.  Keys are looked up in the stored rows of the same reading days:
+        copies of an object have one reading time.
         """
-        run = run or uuid.uuid4().hex[:12]
         t = self.t
-        parsed = bronze.parse_objects(landing)
-        stage = t.staging(run, "parsed")
-        storage.overwrite_table(parsed, stage, t.fmt)
-        parsed = storage.read_layer(self.spark, stage, fmt=t.fmt)
-        accepted = parsed.filter(F.col("reject_reason").isNull()).withColumn("source_file", F.col("object_key"))
-        new_rows = bronze.with_partition_columns(accepted).select(*BRONZE_COLUMNS).distinct()
-
-        touched = new_rows.select("ingest_date", "city_id").distinct()
-        storage.overwrite_table(touched, t.staging(run, "touched"), t.fmt)
-        touched = storage.read_layer(self.spark, t.staging(run, "touched"), fmt=t.fmt)
-        # Reading days are few (bounded by the calendar), so they are listed
-        # on the driver to prune partitions statically.
-        days = [r[0] for r in touched.select("ingest_date").distinct().collect()]
-        in_days = self._in_days(days)
-
-        # bronze and rejects: append what is not stored yet
-        stored_keys = self.bronze().filter(in_days).select("source_file")
-        storage.append_partitioned(
-            new_rows.join(stored_keys, "source_file", "left_anti"), t.path("bronze"), BRONZE_PARTITIONS, t.fmt
-        )
-        new_rejects = (
-            parsed.filter(F.col("reject_reason").isNotNull())
-            .select("object_key", "size_bytes", "landed_at", F.col("reject_reason").alias("reason"))
-            .dropDuplicates(["object_key"])
-            .join(self.rejects().select("object_key"), "object_key", "left_anti")
-        )
-        storage.append_table(new_rejects, t.path("rejects"), t.fmt)
-        if not days:
-            return None
-        return touched, days
+        with storage.Scratch(self.spark, t.root) as scratch:
+            parsed = scratch.save(bronze.parse_objects(landing))
+            new_rows = _accepted(parsed)
+            storage.append_table(new_rows.select("ingest_date", "city_id").distinct(), t.path("touched"), t.fmt)
+            stored = _on_days(self.bronze().select("ingest_date", "source_file"), new_rows).select("source_file")
+            storage.append_partitioned(
+                new_rows.join(stored, "source_file", "left_anti").select(*BRONZE_COLUMNS), t.path("bronze"), BRONZE_PARTITIONS, t.fmt
+            )
+            known = self.rejects().select("object_key")
+            storage.append_table(_rejected(parsed).join(known, "object_key", "left_anti").select(*REJECT_SCHEMA.fieldNames()),
+                                 t.path("rejects"), t.fmt)
 
-    def _refresh_downstream(self, touched: DataFrame, days: list, run: str) -> None:
+    def refresh_layers(self) -> None:
+        """Bring every layer after bronze up to date with the rows that ``ingest_bronze`` has added."""
         t = self.t
-        in_days = self._in_days(days)
-
-        # silver and dead letter for the touched (day, station) pairs
-        def in_touched(df: DataFrame) -> DataFrame:
-            return df.filter(in_days).join(touched, _day_station(df, touched), "left_semi")
-
-        def outside_touched(df: DataFrame) -> DataFrame:
-            return df.join(touched, _day_station(df, touched), "left_anti")
-
-        kept = silver.validated(dedup.minute_winners(in_touched(self.bronze())), self.cfg)
-        storage.overwrite_table(kept, t.staging(run, "kept"), t.fmt)
-        kept = storage.read_layer(self.spark, t.staging(run, "kept"), fmt=t.fmt)
-        new_silver = silver.silver_rows(kept)
-        new_dlq = silver.dead_letter_rows(kept)
-
-        old_silver = self.silver()
-        old_scope = in_touched(old_silver).select("ingest_date", "city_name", "city_id")
-        changed = old_scope.unionByName(new_silver.select("ingest_date", "city_name", "city_id"))
-        storage.overwrite_table(changed.distinct(), t.staging(run, "changed"), t.fmt)
-        changed = storage.read_layer(self.spark, t.staging(run, "changed"), fmt=t.fmt)
-
-        parts = changed.select(*SILVER_PARTITIONS).distinct()
-        kept_old = (
-            old_silver.filter(in_days)
-            .join(parts, SILVER_PARTITIONS, "left_semi")
-            .transform(outside_touched)
-        )
-        self._replace(
-            "silver",
-            kept_old.unionByName(new_silver),
-            SILVER_PARTITIONS,
-            parts,
-            whole=lambda: outside_touched(self.silver()).unionByName(new_silver),
-            run=run,
-        )
-        dlq = outside_touched(self.dead_letter()).unionByName(new_dlq)
-        self._stage_and_overwrite("dead_letter", dlq, run)
-
-        # gold
-        names = changed.select("city_name").distinct()
-        stations = changed.select("city_id").distinct()
-        s = self.silver()
-        # Gold is derived from silver and never from itself, so its partitions
-        # are replaced straight from the computed rows.  A name left without
-        # silver rows would leave a stale partition, so then the table is
-        # rewritten whole.
-        emptied = names.join(s.select("city_name").distinct(), "city_name", "left_anti").limit(1).count() > 0
-        hourly_rows = hourly.hourly_rollup(s.join(names, "city_name", "left_semi"))
-        if emptied:
-            storage.overwrite_partitioned(hourly.hourly_rollup(s), t.path("hourly"), GOLD_PARTITIONS, t.fmt)
-        else:
-            storage.replace_partitions(hourly_rows, t.path("hourly"), GOLD_PARTITIONS, t.fmt)
-        # every name a changed station uses, so all its re-scored rows are rewritten
-        anomaly_names = (
-            s.join(stations, "city_id", "left_semi").select("city_name").unionByName(names).distinct()
-        )
-        scope_ids = s.join(anomaly_names, "city_name", "left_semi").select("city_id").distinct()
-        rescored = anomalies.flag_anomalies(
-            s.join(scope_ids, "city_id", "left_semi"), self.cfg.anomaly
-        ).join(anomaly_names, "city_name", "left_semi")
-        if emptied:
-            storage.overwrite_partitioned(
-                anomalies.flag_anomalies(s, self.cfg.anomaly), t.path("anomalies"), GOLD_PARTITIONS, t.fmt
-            )
-        else:
-            storage.replace_partitions(rescored, t.path("anomalies"), GOLD_PARTITIONS, t.fmt)
-        latest = snapshot.latest_per_station(s.join(stations, "city_id", "left_semi"))
-        state = (
-            self.snapshot_state()
-            .join(stations, "city_id", "left_anti")
-            .unionByName(latest.select(*_SNAPSHOT_STATE_COLUMNS))
-        )
-        self._stage_and_overwrite("snapshot_state", state, run)
+        if not storage.layer_exists(self.spark, t.path("snapshot")):
+            self._rebuild_from_bronze()
+            return
+        touched = self._read("touched", struct_of([("ingest_date", "date"), ("city_id", "string")]), ["ingest_date", "city_id"])
+        if touched.isEmpty():
+            return
+        with storage.Scratch(self.spark, t.root) as scratch:
+            # The partitions that touched stations use on touched days, and all stations with readings in these.
+            days = _on_days(self.bronze(), touched)
+            parts = scratch.save(_matching(days, touched, ["ingest_date", "city_id"]).select(*SILVER_PARTITIONS).distinct())
+            stations = scratch.save(_matching(days, parts, SILVER_PARTITIONS).select("ingest_date", "city_id").distinct())
+            winners = dedup.minute_winners(_matching(days, stations, ["ingest_date", "city_id"]))
+            kept = scratch.save(_matching(silver.validated(winners, self.cfg), parts, SILVER_PARTITIONS))
+            self._replace("silver", silver.silver_rows(kept), SILVER_PARTITIONS, parts)
+            self._replace("dead_letter", silver.dead_letter_rows(kept), SILVER_PARTITIONS, parts)
+
+            s = self.silver()
+            ids = stations.select("city_id").distinct()
+            names = parts.select("city_name").distinct()
+            hours = scratch.save(hourly.hourly_rollup(_matching(s, names, GOLD_PARTITIONS)))
+            self._replace("hourly", hours, GOLD_PARTITIONS, names)
+            # Every name that these stations use, on any day, and the whole history of all stations with such a name.
+            names = scratch.save(_matching(s, ids, ["city_id"]).select("city_name").union(names).distinct())
+            histories = _matching(s, _matching(s, names, GOLD_PARTITIONS).select("city_id").distinct(), ["city_id"])
+            scored = _matching(anomalies.flag_anomalies(histories, self.cfg.anomaly), names, GOLD_PARTITIONS)
+            self._replace("anomalies", scratch.save(scored), GOLD_PARTITIONS, names)
         self._finish()
 
-    # helpers -----------------------------------------------------------------
-    @staticmethod
-    def _in_days(days: list) -> Column:
-        present = [d for d in days if d is not None]
-        cond = F.col("ingest_date").isin(present) if present else F.lit(False)
-        if any(d is None for d in days):
-            cond = cond | F.col("ingest_date").isNull()
-        return cond
-
-    def _stage_and_overwrite(self, name: str, df: DataFrame, run: str) -> None:
-        stage = self._redo_path(name, "table", run)
-        storage.overwrite_table(df, stage, self.t.fmt)
-        self._redo(stage)
-
-    # An overwrite is described by its staged copy's name: order, table, way of writing, run.
-    def _redo_path(self, name: str, way: str, run: str) -> str:
-        return f"{self.t.root}/_redo/{time.time_ns():020d}.{name}.{way}.{run}-{uuid.uuid4().hex[:8]}"
-
-    def _redo(self, stage: str) -> None:
-        """Overwrite a table, or its partitions, with a staged copy and mark the copy as done."""
-        _, name, way, _ = stage.rsplit("/", 1)[-1].split(".", 3)
-        schemas = {"silver": SILVER_SCHEMA, "dead_letter": DEAD_LETTER_SCHEMA, "snapshot_state": SNAPSHOT_STATE_SCHEMA}
-        rows = storage.read_layer(self.spark, stage, schemas[name], self.t.fmt)
-        if way == "table":
-            storage.overwrite_table(rows, self.t.path(name), self.t.fmt)
-        elif way == "whole":
-            storage.overwrite_partitioned(rows, self.t.path(name), SILVER_PARTITIONS, self.t.fmt)
-        else:
-            storage.replace_partitions(rows, self.t.path(name), SILVER_PARTITIONS, self.t.fmt)
-        storage.mark(self.spark, f"{stage}/_DONE")
-
-    def _finish_interrupted(self) -> None:
-        """Redo the overwrites that a stopped run had prepared but not completed, in their order."""
-        for name in storage.child_names(self.spark, f"{self.t.root}/_redo"):
-            files = storage.child_names(self.spark, f"{self.t.root}/_redo/{name}")
-            if "_SUCCESS" in files and "_DONE" not in files:
-                self._redo(f"{self.t.root}/_redo/{name}")
-
-    def _replace(self, name, rows, partition_cols, parts, whole, run) -> None:
-        """Replace the listed partitions of a table with ``rows`` (staged first)."""
-        stage = self._redo_path(name, "partitions", run)
-        storage.overwrite_partitioned(rows, stage, partition_cols, self.t.fmt)
-        staged = storage.read_layer(self.spark, stage, fmt=self.t.fmt)
-        emptied = parts.join(staged.select(*partition_cols).distinct(), _null_safe(parts, staged, partition_cols), "left_anti")
-        if emptied.limit(1).count() > 0:
-            full_stage = self._redo_path(name, "whole", run)
-            storage.overwrite_partitioned(whole(), full_stage, partition_cols, self.t.fmt)
-            storage.mark(self.spark, f"{stage}/_DONE")
-            self._redo(full_stage)
-        else:
-            self._redo(stage)
+    def _replace(self, name: str, rows: DataFrame, columns: list[str], parts: DataFrame) -> None:
+        """Replace the partitions ``parts`` of a table by ``rows``, a stored table; those without rows become empty."""
+        path = self.t.path(name)
+        left = rows.select(*columns).distinct()
+        emptied = parts.join(left, _null_safe(parts, left, columns), "left_anti")
+        storage.replace_partitions(rows, path, columns, self.t.fmt)
+        storage.empty_partitions(self.spark, path, emptied, rows.schema, self.t.fmt)
+
+
+def _accepted(parsed: DataFrame) -> DataFrame:
+    rows = parsed.filter(F.col("reject_reason").isNull()).withColumn("source_file", F.col("object_key"))
+    return bronze.with_partition_columns(rows).select(*BRONZE_COLUMNS).distinct()
+
+
+def _rejected(parsed: DataFrame) -> DataFrame:
+    return (
+        parsed.filter(F.col("reject_reason").isNotNull())
+        .select("object_key", "size_bytes", "landed_at", F.col("reject_reason").alias("reason"))
+        .dropDuplicates(["object_key"])
+    )
+
+
+def _on_days(df: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows of days that ``others`` has too, or of no day; other days' partitions need not be read."""
+    days = others.select("ingest_date").distinct()
+    return df.join(days, "ingest_date", "left_semi").select(*df.columns).union(df.filter(F.col("ingest_date").isNull()))
+
+
+def _matching(df: DataFrame, others: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows whose ``columns`` equal those of some other row; NULL equals NULL."""
+    others = others.select(*(F.col(c).alias(f"_{c}") for c in columns))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns]
+    return df.join(others, same, "left_semi")
 
 
 def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
@@ -433,7 +313,3 @@ def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
         e = left[c].eqNullSafe(right[c])
         cond = e if cond is None else cond & e
     return cond
-
-
-def _day_station(df: DataFrame, touched: DataFrame) -> Column:
-    return df["ingest_date"].eqNullSafe(touched["ingest_date"]) & (df["city_id"] == touched["city_id"])

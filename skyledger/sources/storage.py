@@ -9,7 +9,10 @@ across several tasks instead of writing it from one.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_FORMAT = "parquet"
@@ -22,19 +25,27 @@ def layer_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def mark(spark: SparkSession, path: str) -> None:
-    """Create an empty file."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hadoop_path, True).close()
+class Scratch:
+    """Tables that one run needs for a while, in a new folder of its own below ``root``, removed at the end.
 
+    A stored table is computed once however often it is used, and rereading it needs no executor that was lost.
+    """
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries of a folder in order; none if it does not exist."""
-    if not layer_exists(spark, path):
-        return []
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return sorted(x.getPath().getName() for x in fs.listStatus(hadoop_path))
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.path, self._count = spark, f"{root}/_scratch/{uuid.uuid4().hex}", 0
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def save(self, df: DataFrame) -> DataFrame:
+        self._count += 1
+        path = f"{self.path}/{self._count}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __exit__(self, *_) -> None:
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def read_layer(
@@ -83,6 +94,22 @@ def replace_partitions(
     )
 
 
+def empty_partitions(
+    spark: SparkSession, path: str, parts: DataFrame, schema: T.StructType, fmt: str = DEFAULT_FORMAT
+) -> None:
+    """Overwrite the given partitions of a table with no rows; those that hold none already stay as they are.
+
+    A partition loses its last row rarely, so these are few and are written one by one.
+    """
+    stored = read_layer(spark, path, schema, fmt).select(*parts.columns, F.col("_metadata.file_path").alias("_file"))
+    same = [stored[c].eqNullSafe(parts[c]) for c in parts.columns]
+    jvm = spark.sparkContext._jvm
+    nothing = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name not in parts.columns]))
+    files = stored.join(parts, same, "left_semi").select("_file").distinct().toLocalIterator()
+    for folder in {jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(r["_file"])).getParent().toString() for r in files}:
+        nothing.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static").save(folder)
+
+
 def append_partitioned(
     df: DataFrame, path: str, partition_cols: list[str], fmt: str = DEFAULT_FORMAT
 ) -> None:

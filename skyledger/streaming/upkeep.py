@@ -4,7 +4,8 @@ New landing objects arrive as files in a drop folder (any file source:
 Parquet rows of ``object_key, body, size_bytes, landed_at`` by default).
 Each micro-batch is handed to ``foreachBatch``:
 
-* ``mode="bronze"`` appends the batch's new bronze rows and rejects;
+* ``mode="bronze"`` appends the batch's new bronze rows and rejects, and
+  ``Refresher.refresh_layers`` can derive the other tables between batches;
 * ``mode="layers"`` also brings silver, the dead-letter table and gold up
   to date through the same incremental step the late-arrival refresh uses.
 
@@ -60,11 +61,10 @@ def start(
     refresher = Refresher(spark, root, cfg, fmt=fmt, publish=False)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        run = f"batch-{batch_id}"
         if mode == "bronze":
-            refresher.ingest_bronze(batch, run)
+            refresher.ingest_bronze(batch)
             return
-        refresher.apply_new_objects(batch, run)
+        refresher.apply_new_objects(batch)
         if (batch_id + 1) % publish_every == 0:
             refresher.publish()
 

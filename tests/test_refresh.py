@@ -85,6 +85,53 @@ def test_superseded_name_variant_leaves_no_stale_partition(spark):
     assert {x.city_name for x in r.hourly().collect()} == {"London"}
 
 
+def test_a_stop_in_any_write_is_made_good(spark, monkeypatch):
+    import datetime as dt
+
+    from skyledger.sources import storage
+    from tests.helpers import body, landing
+
+    def objs(specs):
+        return landing(spark, {
+            key: body(ingestion_id=key, city_id=station, city_name=name, temperature_celsius=temp,
+                      event_timestamp=dt.datetime(2026, 2, day, 10, minute, sec).isoformat() + "+00:00")
+            for key, station, name, day, minute, sec, temp in specs
+        })
+
+    early = objs([("a", "1", "London ", 2, 0, 5, 11.0), ("b", "1", "London", 2, 1, 5, 12.0), ("c", "2", "London", 2, 1, 5, 14.0),
+                  ("d", "3", "Porto", 3, 1, 5, 15.0), ("e", "1", "London", 4, 1, 5, 9.0)])
+    # Made up to replace a winner under another name, empty a partition both ways, and add a day and a reject.
+    late = objs([("f", "1", "London", 2, 0, 55, 13.0), ("g", "3", "Porto", 3, 1, 55, 999.0), ("h", "2", "London", 5, 1, 5, 16.0)])
+    late = late.unionByName(landing(spark, {"broken": "null"}))
+    r = Refresher(spark, _root(spark, "stops"), publish=False)
+    r.full_refresh(early)
+    calls = {"left": 0}
+
+    def stopping(write):
+        def half(df, *args, **kwargs):
+            calls["left"] -= 1
+            if calls["left"] == 0:
+                write(df.filter(F.xxhash64(*df.columns) % 2 == 0), *args, **kwargs)
+                raise RuntimeError("stopped for the test")
+            return write(df, *args, **kwargs)
+        return half
+
+    for name in ("overwrite_partitioned", "replace_partitions", "append_partitioned", "overwrite_table", "append_table"):
+        monkeypatch.setattr(storage, name, stopping(getattr(storage, name)))
+    stops = 0
+    while True:
+        calls["left"] = stops + 1
+        try:
+            r.apply_new_objects(late)
+            break
+        except RuntimeError:
+            stops += 1
+    assert stops == 9
+    batch = jobs.Layers(early.unionByName(late))
+    for name in ("bronze", "silver", "dead_letter", "hourly", "anomalies", "snapshot", "rejects"):
+        _same(getattr(r, name)(), getattr(batch, name))
+
+
 def test_reconciliation_over_stored_tables(spark, sf_small):
     r = Refresher(spark, _root(spark, "recon"), publish=False)
     r.full_refresh(tables.landing_files(spark, sf_small))

@@ -56,12 +56,8 @@ def test_stream_restart_late_winner_and_repeated_key(spark):
     assert [r.temperature_celsius for r in stored.dead_letter().collect()] == [999.9]
 
 
-def test_file_sink_ingest_dedups_copies_across_restart(spark):
-    from skyledger.operators import bronze
-    from skyledger.plans.refresh import BRONZE_SCHEMA
-    from skyledger.schemas import BRONZE_COLUMNS
-    from skyledger.sources import storage
-    from skyledger.streaming import ingest
+def test_bronze_stream_removes_copies_and_refreshes_build_on_it(spark):
+    from skyledger.plans.refresh import Refresher
 
     root = f"{shared_root(spark)}/ingest-test-{uuid.uuid4().hex[:8]}"
     first = _objects(spark, [("a", 0, 10, 12.0), ("b", 1, 10, 13.0)])
@@ -70,12 +66,18 @@ def test_file_sink_ingest_dedups_copies_across_restart(spark):
     second = _objects(spark, [("b", 1, 10, 13.0), ("c", 2, 10, 14.0)]).unionByName(broken)
     first.unionByName(_objects(spark, [("b", 1, 10, 13.0)])).write.parquet(f"{root}/_drop/part=0")
     stream = lambda: upkeep.landing_drop_stream(spark, f"{root}/_drop", max_files_per_trigger=1)
-    ingest.run_bronze_ingest(stream(), f"{root}/bronze", f"{root}/rejects", f"{root}/_ckpt")
+    upkeep.run_to_end(spark, stream(), root, f"{root}/_ckpt", "bronze")
+    stored = Refresher(spark, root, publish=False)
+    stored.refresh_layers()
     second.write.parquet(f"{root}/_drop/part=1")
-    ingest.run_bronze_ingest(stream(), f"{root}/bronze", f"{root}/rejects", f"{root}/_ckpt")
-    ingest.run_bronze_ingest(stream(), f"{root}/bronze", f"{root}/rejects", f"{root}/_ckpt")  # nothing new
+    upkeep.run_to_end(spark, stream(), root, f"{root}/_ckpt", "bronze")
+    upkeep.run_to_end(spark, stream(), root, f"{root}/_ckpt", "bronze")  # nothing new
+    stored.refresh_layers()
 
-    stored = storage.read_layer(spark, f"{root}/bronze", BRONZE_SCHEMA).select(*BRONZE_COLUMNS)
-    _same(stored, bronze.bronze_rows(first.unionByName(second)))
-    rejects = storage.read_layer(spark, f"{root}/rejects").collect()
-    assert [r.object_key for r in rejects] == ["k/broken.json"]
+    # A batch refresh goes on from the table that the stream wrote.
+    third = _objects(spark, [("d", 2, 50, 15.0)])
+    stored.apply_new_objects(third)
+    batch = Layers(first.unionByName(second).unionByName(third))
+    for name in ("bronze", "silver", "dead_letter", "hourly", "snapshot"):
+        _same(getattr(stored, name)(), getattr(batch, name))
+    assert [r.object_key for r in stored.rejects().collect()] == ["k/broken.json"]
