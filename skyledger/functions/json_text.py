@@ -36,4 +36,6 @@ def with_only_object(df: DataFrame, schema: T.StructType | T.MapType, into: str,
     )
     elements = F.col("_elements")
     alone = (F.size(elements) == 2) & (F.get(elements, F.lit(1))[_END] == F.col("_mark"))
-    return parsed.withColumn(into, F.when(alone, F.get(elements, F.lit(0)))).drop("_elements", "_mark")
+    # Also out of an ``inline``, or the test would be repeated in the generated code for every field.
+    found = F.struct(F.when(alone, F.get(elements, F.lit(0))).alias(into))
+    return parsed.select(*df.columns, F.inline(F.array(found)))
