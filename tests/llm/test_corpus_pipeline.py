@@ -33,3 +33,16 @@ def test_stages_accept_an_empty_table(spark):
     for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.redact_personal_data, corpus_pipeline.mix_sources):
         result = stage(spark, empty, "")
         assert result.columns == empty.columns and result.count() == 0
+
+
+def test_stages_keep_extra_columns_of_any_name(spark):
+    # The address is made up for the test.
+    rows = [(i, f"write to someone{i}@example.com today", "en", "web", 0) for i in range(40)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    own = ("more", "base", "spans", "topic", "n_tokens", "probability", "kind")
+    docs = docs.select("*", *(F.concat(F.lit(f"{c} "), F.col("doc_id")).alias(c) for c in own))
+    for stage in (corpus_pipeline.redact_personal_data, corpus_pipeline.mix_sources):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        found = kept.collect()
+        assert found and all(r[c] == f"{c} {r.doc_id}" for r in found for c in own)
