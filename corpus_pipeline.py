@@ -33,17 +33,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in every text by its kind."""
-    found = pii.find(docs)
+    # Other columns travel aside, so none can clash with those that the search adds.
+    found = pii.find(docs.select("doc_id", "text", F.struct(*docs.columns).dropFields("text").alias("_row")))
     text = pii.redact(F.col("text"), F.col("spans"))
-    return (found.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-            .select(*docs.columns))
+    changed = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
+    return found.select(*(changed.get(c, F.col("_row")[c]).alias(c) for c in docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample documents so that sources, languages and topics have evened-out shares of the tokens."""
     text = F.coalesce("text", F.lit(""))
-    weighed = docs.withColumn("topic", mixing.text_topic(text)).withColumn("n_tokens", mixing.token_weight(text))
-    return mixing.mix(weighed, jobs.MIX).select(*docs.columns)
+    weighed = docs.select("doc_id", "source", "lang", mixing.text_topic(text).alias("topic"),
+                          mixing.token_weight(text).alias("n_tokens"), F.struct(*docs.columns).alias("_row"))
+    return mixing.mix(weighed, jobs.MIX).select(*(F.col("_row")[c].alias(c) for c in docs.columns))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
