@@ -8,11 +8,14 @@ one string and marks what a model is to learn from.
 from __future__ import annotations
 
 import hashlib
+import operator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from skyledger.llm.arrays import cut, let, pieces, running
+
 
 def field_paths(kind: T.DataType, prefix: str = "") -> list[str]:
     """Paths of all leaf fields, such as ``messages[].role``."""
@@ -28,12 +31,14 @@ def schema_fingerprint(paths: list[str]) -> str:
 
 
 _BY_TURN = ("role", "text", "turn")
+#: Names of roles in the layout that calls them ``from``.  The others name theirs as they should stay.
+_SENDERS = "map('human', 'user', 'prompter', 'user', 'gpt', 'assistant', 'bot', 'assistant', 'model', 'assistant')"
 #: Field paths of known layouts, and the SQL that makes canonical turns of them.
 MAPPINGS = {schema_fingerprint(list(paths)): sql for paths, sql in {
     _BY_TURN: "transform(array_sort(collect_list(struct(turn, role, text))), x -> struct(x.role as role, x.text as text))",
     ("messages[].content", "messages[].role"): "transform(messages, x -> struct(x.role as role, x.content as text))",
     ("conversations[].from", "conversations[].value"):
-        "transform(conversations, x -> struct(x.`from` as role, x.value as text))",
+        f"transform(conversations, x -> struct(coalesce({_SENDERS}[x.`from`], x.`from`) as role, x.value as text))",
     ("prompt", "response"): "array(struct('user' as role, prompt as text), struct('assistant' as role, response as text))",
     ("prompt", "completion"): "array(struct('user' as role, prompt as text), struct('assistant' as role, completion as text))",
     ("instruction", "output"): "array(struct('user' as role, instruction as text), struct('assistant' as role, output as text))",
@@ -41,8 +46,6 @@ MAPPINGS = {schema_fingerprint(list(paths)): sql for paths, sql in {
         "array(struct('user' as role, concat_ws('\\n\\n', instruction, nullif(input, '')) as text), "
         "struct('assistant' as role, output as text))",
 }.items()}
-#: Other names of roles.
-ROLES = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 
 def canonical_turns(table: DataFrame, id_column: str = "conv_id") -> DataFrame:
@@ -59,10 +62,8 @@ def canonical_turns(table: DataFrame, id_column: str = "conv_id") -> DataFrame:
         raise ValueError(f"no mapping for a table with the fields {sorted(sum(fields.values(), []))}")
     turns = F.expr(chosen)
     rows = table.groupBy(id_column).agg(turns.alias("turns")) if "collect_list" in chosen else table.select(id_column, turns.alias("turns"))
-    names = F.create_map(*(F.lit(x) for pair in ROLES.items() for x in pair))
-    role = lambda x: F.coalesce(names[x["role"]], x["role"], F.lit(""))
     return rows.select(id_column, F.transform(F.coalesce("turns", F.array()), lambda x: F.struct(
-        role(x).alias("role"), F.coalesce(x["text"], F.lit("")).alias("text"))).alias("turns"))
+        F.coalesce(x["role"], F.lit("")).alias("role"), F.coalesce(x["text"], F.lit("")).alias("text"))).alias("turns"))
 
 
 def _all_paths() -> set[str]:
@@ -96,22 +97,18 @@ def _unline(role: Column) -> Column:
 def format_chat(conversations: DataFrame, learn_from: str = "assistant") -> DataFrame:
     """Write canonical turns as one string, ``formatted``, with ``loss_mask``: the stretches (start and end code
     point) that hold the texts of the role to learn from."""
-    pieces = F.transform("turns", lambda x: F.struct(
+    written = F.transform("turns", lambda x: F.struct(
         F.concat(F.lit(OPEN), _line(x["role"]), F.lit("]\n")).alias("head"), escape(x["text"]).alias("body"),
         (x["role"] == learn_from).alias("learn")))
-    closing = len(CLOSE)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("mask"))
+    ends = running(F.transform("_written", lambda x: F.length(x["head"]) + F.length(x["body"]) + len(CLOSE)), operator.add)
 
-    def mark(done: Column, x: Column) -> Column:
-        first = done["at"] + F.length(x["head"])
-        end = first + F.length(x["body"])
-        span = F.struct(first.cast("int").alias("start"), end.cast("int").alias("end"))
-        return F.struct((end + closing).cast("int").alias("at"),
-                        F.when(x["learn"], F.concat(done["mask"], F.array(span))).otherwise(done["mask"]).alias("mask"))
+    def span(x: Column, end: Column) -> Column:
+        last = end - len(CLOSE)
+        return F.when(x["learn"], F.struct((last - F.length(x["body"])).alias("start"), last.alias("end")))
 
-    return (conversations.withColumn("_pieces", pieces)
-            .withColumn("formatted", F.array_join(F.transform("_pieces", lambda x: F.concat(x["head"], x["body"], F.lit(CLOSE))), ""))
-            .withColumn("loss_mask", F.aggregate("_pieces", start, mark)["mask"]).drop("_pieces"))
+    return (conversations.withColumn("_written", written)
+            .withColumn("formatted", F.array_join(F.transform("_written", lambda x: F.concat(x["head"], x["body"], F.lit(CLOSE))), ""))
+            .withColumn("loss_mask", F.array_compact(F.zip_with("_written", ends, span))).drop("_written"))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -125,7 +122,8 @@ def read_turns(formatted: Column) -> Column:
 
 def read_loss_text(formatted: Column, loss_mask: Column) -> Column:
     """The texts under the loss mask, without escapes, one after the other."""
-    return F.array_join(F.transform(loss_mask, lambda x: unescape(F.substr(formatted, x["start"] + 1, x["end"] - x["start"]))), "")
+    return let(pieces(formatted), lambda parts: F.array_join(
+        F.transform(loss_mask, lambda x: unescape(cut(parts, x["start"], x["end"]))), ""))
 
 
 def digests(conversations: DataFrame, id_column: str = "conv_id") -> DataFrame:

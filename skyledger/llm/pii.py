@@ -10,9 +10,12 @@ All steps are DataFrame operations.  Positions are code points, from 0, with the
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.arrays import cut, let, pieces, running
 from skyledger.llm.work import WorkTables
 
 KINDS = ("email", "ip", "card", "phone")
@@ -42,18 +45,17 @@ _SPAN = "array<struct<start:int,end:int,kind:int,value:string>>"
 
 def _found(text: Column, form: str, kind: int) -> Column:
     """All matches with their positions: matches and the text between them add up to the whole."""
-    pieces = F.arrays_zip(F.transform(F.split(text, form, -1), F.length).alias("gap"),
-                          F.regexp_extract_all(text, F.lit(form), F.lit(0)).alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
+    matches = F.arrays_zip(F.transform(F.split(text, form, -1), F.length).alias("gap"),
+                           F.regexp_extract_all(text, F.lit(form), F.lit(0)).alias("value"))
+
+    def place(x: Column, end: Column) -> Column:
+        return F.struct((end - F.length(x["value"])).alias("start"), end.alias("end"), F.lit(kind).alias("kind"), x["value"].alias("value"))
 
-    def place(done: Column, x: Column) -> Column:
-        first = done["at"] + x["gap"]
-        end = first + F.coalesce(F.length(x["value"]), F.lit(0))
-        span = F.struct(first.cast("int").alias("start"), end.cast("int").alias("end"), F.lit(kind).alias("kind"), x["value"].alias("value"))
-        return F.struct(end.cast("int").alias("at"),
-                        F.when(x["value"].isNull(), done["spans"]).otherwise(F.concat(done["spans"], F.array(span))).alias("spans"))
+    def placed(found: Column) -> Column:
+        ends = running(F.transform(found, lambda x: x["gap"] + F.coalesce(F.length(x["value"]), F.lit(0))), operator.add)
+        return F.filter(F.zip_with(found, ends, place), lambda x: x["value"].isNotNull())
 
-    return F.aggregate(pieces, start, place)["spans"]
+    return let(matches, placed)
 
 
 def _digits(value: Column) -> Column:
@@ -79,7 +81,6 @@ def _holds(kind: str, value: Column) -> Column:
     return size.between(14, 19) & _luhn(_digits(value)) if kind == "card" else size.between(10, 15)
 
 
-
 def seeds(text: Column) -> Column:
     """Spans of regular form, by start, then kind."""
     none = F.array().cast(_SPAN)
@@ -112,13 +113,30 @@ def _near(text: Column, base: Column) -> Column:
             return F.when(F.contains(text, F.lit("@")), F.transform(found, bare)).otherwise(none)
         return F.filter(found, lambda x: F.length(_digits(x["value"])).between(fewest, most or 1 << 30))
 
-    return F.filter(F.concat(*(spans(i, kind) for i, kind in enumerate(KINDS))),
-                    lambda x: ~F.exists(base, lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])))
+    return let(F.concat(*(spans(i, kind) for i, kind in enumerate(KINDS))), lambda near: _apart(near, base))
+
+
+def _apart(spans: Column, base: Column) -> Column:
+    """The spans that touch none of ``base``: those before end early enough, and those after start late enough."""
+    fields, far = ("start", "end", "kind", "value"), F.lit((1 << 31) - 1)
 
+    def marked(from_base: bool):
+        return lambda x: F.struct(*(x[c].alias(c) for c in fields), F.lit(from_base).alias("base"))
 
-def _before(text: Column, start: Column) -> Column:
-    """The word before a position, in lower case and without punctuation around it."""
-    word = F.regexp_extract(F.substr(text, F.greatest(start - 39, F.lit(1)), F.least(start, F.lit(40))), r"(\S+)[\s\p{P}\p{S}]*$", 1)
+    def select(row: Column) -> Column:
+        reached = running(F.transform(row, lambda x: F.when(x["base"], x["end"]).otherwise(F.lit(0))), F.greatest)
+        following = F.reverse(running(F.reverse(F.transform(row, lambda x: F.when(x["base"], x["start"]).otherwise(far))), F.least))
+        placed = F.arrays_zip(row.alias("x"), reached.alias("reached"), following.alias("following"))
+        free = F.filter(placed, lambda p: ~p["x"]["base"] & (p["reached"] <= p["x"]["start"]) & (p["following"] >= p["x"]["end"]))
+        return F.transform(free, lambda p: F.struct(*(p["x"][c].alias(c) for c in fields)))
+
+    both = F.sort_array(F.concat(F.transform(base, marked(True)), F.transform(spans, marked(False))))
+    return F.when((F.size(spans) == 0) | (F.size(base) == 0), spans).otherwise(let(both, select))
+
+
+def _before(parts: Column, start: Column) -> Column:
+    """The word before a position of a text in pieces, in lower case and without punctuation around it."""
+    word = F.regexp_extract(cut(parts, F.greatest(start - 40, F.lit(0)), start), r"(\S+)[\s\p{P}\p{S}]*$", 1)
     return F.lower(F.regexp_replace(word, r"^[\p{P}\p{S}]+|[\p{P}\p{S}]+$", ""))
 
 
@@ -133,11 +151,13 @@ def find(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     text = F.coalesce(F.col(text_column), F.lit(""))
     based = docs.withColumn("base", seeds(text)).withColumn("_key", F.xxhash64(F.col(id_column), text))
     # Strings that look like identifiers, with the word before them and their kind if they are seeds.
-    seen = based.filter(text.rlike("[0-9@]")).select("_key", text.alias("_text"), F.explode(F.concat(
-        F.transform("base", lambda x: F.struct(x.alias("span"), F.lit(True).alias("seed"))),
-        F.transform(_near(text, F.col("base")), lambda x: F.struct(x.alias("span"), F.lit(False).alias("seed"))))).alias("x"))
-    mentions = work.save(seen.select("_key", "x.span.*", F.xxhash64("x.span.value").alias("instance"), "x.seed", _before(
-        F.col("_text"), F.col("x.span.start")).alias("pattern")).filter("pattern <> '' or seed"), "mentions")
+    alike = F.concat(F.transform("base", lambda x: F.struct(x.alias("span"), F.lit(True).alias("seed"))),
+                     F.transform(_near(text, F.col("base")), lambda x: F.struct(x.alias("span"), F.lit(False).alias("seed"))))
+    introduced = let(pieces(text), lambda parts: F.transform(alike, lambda x: F.struct(
+        x["span"].alias("span"), x["seed"].alias("seed"), _before(parts, x["span"]["start"]).alias("pattern"))))
+    seen = based.filter(text.rlike("[0-9@]")).select("_key", F.explode(introduced).alias("x"))
+    mentions = work.save(seen.select("_key", "x.span.*", F.xxhash64("x.span.value").alias("instance"), "x.seed", "x.pattern")
+                         .filter("pattern <> '' or seed"), "mentions")
     graph = mentions.filter("pattern <> ''").groupBy("pattern", "kind", "instance").agg(F.max("seed").alias("seed"))
     graph = work.save(graph.withColumn("sure", F.col("seed").cast("double")), "graph")
     for _ in range(rounds):
@@ -170,13 +190,15 @@ def listed(spans: Column) -> Column:
 def redact(text: Column, spans: Column) -> Column:
     """The text with every span replaced by its kind in brackets; spans that overlap give one replacement."""
     names = F.array(*(F.lit(f"[{x}]") for x in KINDS))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
-    def replace(done: Column, x: Column) -> Column:
-        free = x["start"] >= done["at"]
-        gap = F.substr(text, done["at"] + 1, F.greatest(x["start"] - done["at"], F.lit(0)))
-        return F.struct(F.greatest(done["at"], x["end"]).cast("int").alias("at"),
-                        F.when(free, F.concat(done["out"], gap, F.get(names, x["kind"]))).otherwise(done["out"]).alias("out"))
+    def write(text: Column, spans: Column, parts: Column, ends: Column) -> Column:
+        def replaced(x: Column, i: Column) -> Column:
+            done = F.coalesce(F.get(ends, i - 1), F.lit(0))
+            return F.when(x["start"] >= done, F.concat(cut(parts, done, x["start"]), F.get(names, x["kind"]))).otherwise(F.lit(""))
+
+        rest = cut(parts, F.get(ends, F.size(ends) - 1), F.length(text))
+        return F.concat(F.array_join(F.transform(spans, replaced), ""), rest)
 
-    done = F.aggregate(spans, start, replace)
-    return F.when(F.size(spans) == 0, text).otherwise(F.concat(done["out"], F.substr(text, done["at"] + 1)))
+    reached = running(F.transform(spans, lambda x: x["end"]), F.greatest)
+    row = F.struct(text.alias("text"), spans.alias("spans"), pieces(text).alias("parts"), reached.alias("ends"))
+    return F.when(F.size(spans) == 0, text).otherwise(let(row, lambda x: write(x["text"], x["spans"], x["parts"], x["ends"])))

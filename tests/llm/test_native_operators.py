@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 import pytest
@@ -158,3 +159,19 @@ def test_mix_keeps_rare_values_without_shrinking_the_rest(spark):
     mixed = mixing.mix(docs, targets, keep=0.4).collect()
     # Two thirds and one third, each to the power of 0.5.
     assert abs(sum(r.source == "big" for r in mixed) / len(mixed) - 0.586) < 0.03
+
+
+def test_long_texts_with_many_matches(spark):
+    """Twenty thousand matches or turns in one row give whole results.  All names and numbers are made up for the test."""
+    text = " ".join(f"écrire à user{i}@example.com or call +1 555 {i:07d}" for i in range(20_000))
+    found = pii.find(spark.createDataFrame([(1, text), (2, "x")], "doc_id long, text string")).filter("doc_id = 1")
+    row = found.select(pii.listed(F.col("base")).alias("base"), pii.redact(F.col("text"), F.col("base")).alias("clean")).first()
+    assert row.base == plain_spans(text)
+    assert row.clean == " ".join(["écrire à [email] or call [phone]"] * 20_000)
+
+    turns = [(1, i, ("user", "assistant")[i % 2], f"é turn {i} </s>" * 3) for i in range(20_000)]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    row = chat.digests(table).first()
+    loss = "".join(x[3] for x in turns if x[2] == "assistant")
+    assert (row.n_turns, row.loss_chars, row.loss_sha256) == (len(turns), len(loss), hashlib.sha256(loss.encode()).hexdigest())
+    assert row.turns_sha256 == hashlib.sha256("".join(f"{r}\n{t}\n" for _, _, r, t in turns).encode()).hexdigest()
