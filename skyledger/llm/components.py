@@ -8,6 +8,18 @@ from pyspark.sql import functions as F
 from skyledger.llm.work import WorkTables
 
 
+def join_by_key(rows: DataFrame, keyed: DataFrame, key: str, held: str, total: int) -> DataFrame:
+    """Join ``rows`` with ``keyed``, which has one row for each key and says in ``held`` how many rows have it.
+
+    Keys of more than a thousandth of all ``total`` rows are fewer than a thousand.  They are broadcast, so no task
+    gathers their rows; only the others are shuffled by key.
+    """
+    frequent = F.col(held) > total / 1000
+    few = keyed.filter(frequent)
+    others = rows.join(F.broadcast(few.select(key)), key, "left_anti").join(keyed.filter(~frequent), key)
+    return rows.join(F.broadcast(few), key).unionByName(others)
+
+
 def connected(edges: DataFrame, work: WorkTables) -> DataFrame:
     """Label each node of ``edges`` (a, b) with the smallest node it can reach: node, root.
 
@@ -17,11 +29,11 @@ def connected(edges: DataFrame, work: WorkTables) -> DataFrame:
     before they are shuffled, and a node with very many edges is only ever joined, never gathered.
     """
     edges = work.save(_tidy(edges), "edges")
-    state = None
+    size, state = edges.count(), None
     while True:
         both = edges.union(edges.select("b", "a")).toDF("u", "v")
-        lowest = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        large = both.filter("v > u").join(lowest, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+        lowest = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"), F.count("*").alias("n"))
+        large = join_by_key(both.filter("v > u"), lowest, "u", "n", 2 * size).select(F.col("v").alias("a"), F.col("m").alias("b"))
         large = _tidy(large)
         # Every edge now runs from its larger end a to its smaller end b.
         lowest = large.groupBy("a").agg(F.min("b").alias("m"))
@@ -32,7 +44,7 @@ def connected(edges: DataFrame, work: WorkTables) -> DataFrame:
         now = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
         if now == state:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        state = now
+        size, state = now[0], now
 
 
 def _tidy(edges: DataFrame) -> DataFrame:

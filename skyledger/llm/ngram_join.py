@@ -24,15 +24,18 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm import textbytes
-from skyledger.llm.components import connected
+from skyledger.llm.components import connected, join_by_key
 from skyledger.llm.work import WorkTables
 
 #: Counters for finding very common n-grams, and the parts in which tasks report them.
 COUNTERS, PARTS = 1 << 20, 16
+#: Tasks whose counters are added up at once.
+ADDED = 128
 #: Matrix entries in a block of columns, about.
 BLOCK_ENTRIES = 2_000_000
 #: Classes compared in one block, and the pivots that the blocks of a large cluster have in common.
@@ -65,7 +68,7 @@ def _class_of(grams: np.ndarray) -> int:
 
 
 def _describe(words: int):
-    """One row per document (its class and set size), then the task's n-gram counters."""
+    """One row per document (its class and set size), then the task's n-gram counters, with its number as ``n``."""
 
     def run(batches):
         counts, seen, waiting, held = np.zeros(COUNTERS, dtype=np.int64), set(), [], 0
@@ -107,7 +110,7 @@ def _describe(words: int):
         if counts.any():
             parts = np.minimum(counts, 65535).astype(np.uint16).reshape(PARTS, -1)
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(PARTS, batch.schema.field("id").type), pa.nulls(PARTS, pa.int64()),
+                [pa.nulls(PARTS, batch.schema.field("id").type), pa.array([TaskContext.get().partitionId()] * PARTS, pa.int64()),
                  pa.nulls(PARTS, pa.int64()), pa.array(range(PARTS), pa.int32()),
                  pa.array([x.tobytes() for x in parts], pa.binary())],
                 names=["id", "n", "class", "part", "counts"])
@@ -115,19 +118,44 @@ def _describe(words: int):
     return run
 
 
-def _common(least: float):
+def _total(counts: pd.Series, kind: type) -> np.ndarray:
+    total = np.zeros(COUNTERS // PARTS, dtype=np.int64)
+    for x in counts:
+        total += np.frombuffer(x, dtype=kind)
+    return total
+
+
+def _added(kind: type):
+    """Counters of one part, summed over some tasks."""
+
+    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"part": [key[0]], "n": [key[1]], "counts": [_total(pdf["counts"], kind).tobytes()]})
+
+    return run
+
+
+def _common(least: float, kind: type):
     """Counters of one part, summed over all tasks: those of very common n-grams."""
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        total = np.zeros(COUNTERS // PARTS, dtype=np.int64)
-        for x in pdf["counts"]:
-            total += np.frombuffer(x, dtype=np.uint16)
+        total = _total(pdf["counts"], kind)
         spots = np.flatnonzero(total >= max(least, 4 * total.mean()))
         return pd.DataFrame({"spot": spots + int(pdf["part"].iloc[0]) * len(total), "total": total[spots]})
 
     return run
 
 
+def _common_spots(counters: DataFrame, least: float) -> pd.DataFrame:
+    """Counters (part, n, counts) of very common n-grams, at most a quarter of all.  Sums are taken over a limited
+    number of tasks at a time, until few enough are left for one last sum."""
+    kind, left = np.uint16, counters.agg(F.max("n")).first()[0] or 0
+    while left >= ADDED:
+        left //= ADDED
+        groups = counters.groupBy("part", F.pmod("n", F.lit(left + 1)).alias("n"))
+        counters, kind = groups.applyInPandas(_added(kind), "part int, n long, counts binary"), np.int64
+    return counters.groupBy("part").applyInPandas(_common(least, kind), "spot long, total long").toPandas().sort_values("spot")
+
+
 def _chunks(block: np.ndarray, row: np.ndarray, classes: np.ndarray, sizes: np.ndarray, **columns: np.ndarray):
     """Pack matrix entries into one record per block.  Entries of a class follow each other in ``row``."""
     order = np.argsort(block, kind="stable")
@@ -323,7 +351,7 @@ def _groups(sets: DataFrame, percent: int, work: WorkTables) -> DataFrame:
     clusters = connected(postings.join(lowest, "gram").select(F.col("class").alias("a"), "b"), work)
     clusters = clusters.union(clusters.select(F.col("root").alias("node"), "root").distinct())
     sizes = clusters.groupBy("root").agg(F.count("*").alias("size"))
-    rows = work.save(clusters.join(sizes, "root").select(F.col("node").alias("class"), F.col("root").alias("cluster"), "size")
+    rows = work.save(join_by_key(clusters, sizes, "root", "size", clusters.count()).select(F.col("node").alias("class"), F.col("root").alias("cluster"), "size")
                      .join(sets, "class"), "clusters")
     n_rows = rows.count()
     # Small clusters share blocks.  Each block of a large one also gets the cluster's pivots, which connect the
@@ -350,14 +378,14 @@ def _groups(sets: DataFrame, percent: int, work: WorkTables) -> DataFrame:
     parts = (parts.groupBy("cluster").agg(F.max_by("root", F.struct("c", "root")).alias("largest"), F.max("c").alias("c"),
                                           F.sum("c").alias("all"))
              .filter("all > c")
-             .select("cluster", "largest", F.ceil((F.col("all") - F.col("c")) / BLOCK_ROWS).cast("int").alias("rest_cuts"),
+             .select("cluster", "largest", "all", F.ceil((F.col("all") - F.col("c")) / BLOCK_ROWS).cast("int").alias("rest_cuts"),
                      F.ceil(F.col("c") / BLOCK_ROWS).cast("int").alias("core_cuts")))
     own = F.when(F.col("core"), F.pmod(spot, "core_cuts")).otherwise(F.pmod(spot, "rest_cuts")).cast("int")
     pair = F.when(F.col("core"), F.transform(F.sequence(F.lit(0), F.col("rest_cuts") - 1),
                                              lambda i: F.struct(i.alias("i"), (F.col("rest_cuts") + F.col("own")).alias("j"))))
     pair = pair.otherwise(F.transform(F.sequence(F.lit(0), F.col("rest_cuts") + F.col("core_cuts") - 1),
                                       lambda j: F.struct(F.least("own", j).alias("i"), F.greatest("own", j).alias("j"))))
-    second = (large.join(parts, "cluster").withColumn("core", F.col("root") == F.col("largest")).withColumn("own", own)
+    second = (join_by_key(large, parts, "cluster", "all", n_rows).withColumn("core", F.col("root") == F.col("largest")).withColumn("own", own)
               .withColumn("pair", F.explode(pair)).withColumn("task", F.xxhash64("cluster", "pair")))
     more = second.select(*shape).groupBy("task").applyInPandas(_matches(percent), "a long, b long")
     merged = connected(links.union(more), work)
@@ -384,9 +412,7 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
         texts.mapInArrow(_describe(words), "id long, n long, class long, part int, counts binary"), "documents")
     members = described.filter("part is null").select("id", "n", "class")
     n_docs, entries = members.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    common = (described.filter("part is not null").groupBy("part")
-              .applyInPandas(_common(max(256, n_docs / 500)), "spot long, total long")
-              .toPandas().sort_values("spot"))  # at most a quarter of the counters
+    common = _common_spots(described.filter("part is not null").select("part", "n", "counts"), max(256, n_docs / 500))
     spots, totals = common["spot"].to_numpy(np.int64), common["total"].to_numpy(np.int64)
     n_blocks = max(8, -(-entries // BLOCK_ENTRIES))
     sets = work.save(
@@ -394,11 +420,13 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .groupBy("block").applyInPandas(_shared(n_blocks), _CHUNK_SQL)
         .groupBy("block").applyInPandas(_candidates(percent), "class long, n long, grams array<long>"), "sets")
     roots = _groups(sets, percent, work)
-    # Classes, not documents, meet in these joins; the many copies of one class are combined before.
-    classes = members.filter("n > 0").groupBy("class").agg(F.min("id").alias("lowest"))
-    labelled = classes.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
-    lowest = labelled.groupBy("root").agg(F.min("lowest").alias("component_id"))
-    labels = labelled.join(lowest, "root").select("class", "component_id")
-    grouped = members.filter("n > 0").join(labels, "class", "left").select("id", "n", "component_id")
+    # The many copies of one class are combined before classes meet.
+    classes = members.filter("n > 0").groupBy("class").agg(F.min("id").alias("lowest"), F.count("*").alias("copies"))
+    roots = roots.union(roots.select("root", "root").distinct()).toDF("class", "root")
+    linked = work.save(classes.join(roots, "class").select("class", "lowest", "root"), "linked")
+    lowest = linked.groupBy("root").agg(F.min("lowest").alias("component_id"), F.count("*").alias("size"))
+    components = join_by_key(linked.select("class", "root"), lowest, "root", "size", linked.count()).select("class", "component_id")
+    labels = classes.join(components, "class", "left").select("class", "copies", F.coalesce("component_id", "lowest").alias("component_id"))
+    grouped = join_by_key(members.filter("n > 0"), work.save(labels, "labels"), "class", "copies", n_docs).select("id", "n", "component_id")
     alone = members.filter("n = 0").select("id", "n", F.col("id").alias("component_id"))
     return grouped.union(alone).select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), "component_id")

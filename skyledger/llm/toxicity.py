@@ -75,7 +75,9 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", limit: int =
 def fit(packed: list[bytes], truth: np.ndarray, epochs: int = 4, least_texts: int = 3, alpha: float = 1.0,
         beta: float = 1.0, l1: float = 4.0, l2: float = 0.1) -> ToxicityModel:
     """FTRL-proximal over texts given as their packed distinct slots.  Slots in fewer than ``least_texts`` texts stay out: they
-    would explain single texts instead of what toxic texts have in common."""
+    would explain single texts instead of what toxic texts have in common.
+
+    The default rate, L1 term and epochs had the lowest loss on a fifth of the training rows when fitted to the others."""
     holders = np.zeros(1 << SLOT_BITS, dtype=np.int32)
     for x in packed:
         holders[unpack(x)] += 1

@@ -80,3 +80,17 @@ def test_repeated_rows_and_empty_table(spark):
     got = sorted(map(tuple, ngram_join.similar_groups(frame).collect()), key=str)
     assert got == [(7, 2, 7), (7, 2, 7), (None, 1, None)]
     assert ngram_join.similar_groups(frame.limit(0)).collect() == []
+
+
+def test_common_ngrams_are_counted_over_many_tasks(spark, monkeypatch):
+    """Counters added up in several steps find the same common n-grams as in one."""
+    texts = [f"these five words are shared by text {i} {i * 7}" for i in range(600)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(9)
+    described = frame.selectExpr("doc_id as id", "text").mapInArrow(
+        ngram_join._describe(5), "id long, n long, class long, part int, counts binary")
+    counters = described.filter("part is not null").select("part", "n", "counts")
+    once = ngram_join._common_spots(counters, 256)
+    monkeypatch.setattr(ngram_join, "ADDED", 2)
+    steps = ngram_join._common_spots(counters, 256)
+    assert len(once) == 3 and set(once["total"]) == {600}  # seven words in common
+    assert once.to_numpy().tolist() == steps.to_numpy().tolist()
