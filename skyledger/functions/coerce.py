@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 # Non-numeric number tokens JSON writers emit without quotes; Spark's JSON
 # reader hands them back quoted when the field is read as text.
-_BARE_TOKENS = {'"NaN"': "NaN", '"Infinity"': "Infinity", '"-Infinity"': "-Infinity"}
+_QUOTED_TOKENS = ('"NaN"', '"Infinity"', '"-Infinity"')
 
 # Casts also take suffixes such as "12d"; JSON numbers have none.
 _NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
@@ -25,10 +25,7 @@ DEFAULTS = {"string": "", "double": 0.0, "int": 0}
 
 
 def unquote_token(raw: Column) -> Column:
-    out = raw
-    for quoted, bare in _BARE_TOKENS.items():
-        out = F.when(raw == F.lit(quoted), F.lit(bare)).otherwise(out)
-    return out
+    return F.when(raw.isin(*_QUOTED_TOKENS), F.trim(raw, F.lit('"'))).otherwise(raw)
 
 
 def is_blank(raw: Column) -> Column:
@@ -58,11 +55,11 @@ def typed_value(raw: Column, kind: str) -> Column:
     return F.when(is_blank(raw), F.lit(DEFAULTS[kind])).otherwise(parsed)
 
 
-def coerce_failed(raw: Column, kind: str) -> Column:
-    """True when a present value cannot be read as its type."""
-    if kind == "timestamp":
-        return ~is_blank(raw) & F.try_to_timestamp(raw).isNull()
-    if kind not in ("double", "int"):
+def coerce_failed(raw: Column, kind: str, value: Column | None = None) -> Column:
+    """True when a present value cannot be read as its type.
+
+    ``value`` is the typed value if it is a column already, which saves reading the text again.
+    """
+    if kind not in ("timestamp", "double", "int"):
         return F.lit(False)
-    parsed = as_double(raw) if kind == "double" else as_int(raw)
-    return ~is_blank(raw) & parsed.isNull()
+    return ~is_blank(raw) & (typed_value(raw, kind) if value is None else value).isNull()

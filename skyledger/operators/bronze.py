@@ -33,9 +33,9 @@ def _not_an_object_reason(body: Column) -> Column:
 
 
 def reject_reason(raw: Column, body: Column) -> Column:
-    """Why an object cannot become a bronze row; NULL when it can."""
+    """Why an object cannot become a bronze row; NULL when it can.  The typed fields must be columns already."""
     bad_value = [
-        F.when(coerce.coerce_failed(raw[name], kind), F.lit(f"{name} is not a valid {kind}"))
+        F.when(coerce.coerce_failed(raw[name], kind, F.col(name)), F.lit(f"{name} is not a valid {kind}"))
         for name, kind in READING_FIELDS
         if kind != "string"
     ]
@@ -53,15 +53,19 @@ def typed_reading(raw: Column) -> dict[str, Column]:
 
 
 def parse_objects(landing: DataFrame, keep_body: bool = False) -> DataFrame:
-    """One row per landing row: the key, size, landing time, typed fields and reject reason."""
+    """One row per landing row: the key, size, landing time, typed fields and reject reason.
+
+    The typed fields come out of an ``inline`` too: the reasons then use their values instead of reading each
+    text as its type again.
+    """
     parsed = json_text.with_only_object(landing.select("object_key", "size_bytes", "landed_at", "body"), RAW_SCHEMA, "_raw")
     raw = F.col("_raw")
-    typed = typed_reading(raw)
-    return parsed.select(
+    fields = F.struct(*[c.alias(n) for n, c in typed_reading(raw).items()])
+    return parsed.select("*", F.inline(F.array(fields))).select(
         "object_key",
         "size_bytes",
         "landed_at",
-        *[c.alias(n) for n, c in typed.items()],
+        *[n for n, _ in READING_FIELDS],
         reject_reason(raw, F.col("body")).alias("reject_reason"),
         *(["body"] if keep_body else []),
     )

@@ -21,19 +21,26 @@ def accepted_objects(landing: DataFrame) -> DataFrame:
 
     The map holds each top-level key with its value as text, the same text
     bronze loading reads, so it decides acceptance by the same rule without
-    a second parse.  It also keeps the numeric fields read as JSON numbers
-    (``_num``), which tells a number from numeric text.  Copies of a key are
-    not removed: the reports count distinct keys in their final aggregate.
+    a second parse.  ``_text`` has the reading fields' texts and ``_double`` the
+    numbers in them, each looked up and read once however many conditions use it.
+    The numeric fields read as JSON numbers (``_num``) tell a number from
+    numeric text.  Copies of a key are not removed: the reports count distinct
+    keys in their final aggregate.
     """
     as_text = T.MapType(T.StringType(), T.StringType())
     parsed = json_text.with_only_object(landing.select("object_key", "body"), as_text, "_m")
-    m = F.col("_m")
-    unreadable = [coerce.coerce_failed(m[n], k) for n, k in READING_FIELDS if k != "string"]
+    m, text, double = F.col("_m"), F.col("_text"), F.col("_double")
+    texts = F.struct(*[m[n].alias(n) for n, _ in READING_FIELDS])
+    parsed = parsed.filter(m.isNotNull()).select("*", F.inline(F.array(F.struct(texts.alias("_text")))))
+    doubles = F.struct(*[coerce.as_double(text[n]).alias(n) for n in NUMERIC_FIELDS])
+    parsed = parsed.select("*", F.inline(F.array(F.struct(doubles.alias("_double")))))
+    value = {n: double[n].try_cast(k) for n, k in READING_FIELDS if n in NUMERIC_FIELDS}
+    unreadable = [coerce.coerce_failed(text[n], k, value.get(n)) for n, k in READING_FIELDS if k != "string"]
     bad = unreadable[0]
     for u in unreadable[1:]:
         bad = bad | u
     numbers = F.from_json("body", _NUMBER_TOKENS).alias("_num")
-    return parsed.filter(m.isNotNull() & ~bad).select("object_key", "_m", F.inline(F.array(F.struct(numbers))))
+    return parsed.filter(~bad).select("object_key", "_m", "_text", "_double", F.inline(F.array(F.struct(numbers))))
 
 
 def unknown_field_report(landing: DataFrame) -> DataFrame:
@@ -51,15 +58,14 @@ def coercion_report(landing: DataFrame) -> DataFrame:
     m = F.col("_m")
     kinds = []
     for name, kind in READING_FIELDS:
-        present = F.map_contains_key(m, name)
-        value = m[name]
+        value = F.col("_text")[name]
         entries = [
-            ("missing", ~present),
-            ("null", present & value.isNull()),
+            ("missing", value.isNull() & ~F.map_contains_key(m, name)),
+            ("null", value.isNull() & F.map_contains_key(m, name)),
             ("empty", value == F.lit("")),
         ]
         if kind in ("double", "int"):
-            number = coerce.as_double(value)
+            number = F.col("_double")[name]
             as_text = value.isNotNull() & (value != "") & F.col("_num")[name].isNull() & number.isNotNull()
             entries.append(("numeric_text", as_text))
             entries.append(("nan", F.isnan(number)))

@@ -10,8 +10,9 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 
 from skyledger import jobs
+from skyledger.operators import bronze, landing_reports
 from skyledger.operators.bronze import READING_FIELDS
-from skyledger.schemas import READING_NAMES
+from skyledger.schemas import NUMERIC_FIELDS, READING_NAMES
 
 
 def _accepted_bodies(spark, folder):
@@ -105,3 +106,14 @@ def test_forecast_beats_persistence(spark, sf_medium):
         err_model += abs(p.predicted_avg_temp - truth)
         err_persist += abs(actual[(p.city_id, earlier[-1])] - truth)
     assert err_model <= err_persist
+
+
+def test_each_number_is_read_once(spark, sf_small):
+    landing = jobs._landing(spark, sf_small)
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        for rows in (landing_reports.coercion_report(landing), bronze.parse_objects(landing)):
+            plan = rows._jdf.queryExecution().optimizedPlan().toString()
+            assert plan.count("RLIKE") == len(NUMERIC_FIELDS)
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
