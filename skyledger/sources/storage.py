@@ -5,11 +5,17 @@ ask Spark to *rebalance* on the partition columns first: rows of one
 partition value meet in few tasks, so each partition folder gets a few
 large files, and adaptive execution splits a hot station's partition
 across several tasks instead of writing it from one.
+
+A table has a folder for each partition value, so its folders may outnumber
+its megabytes.  Small tables are therefore written by as many tasks as large
+ones, and reading a table lists its folders with one task for each core.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +24,25 @@ from pyspark.sql import types as T
 DEFAULT_FORMAT = "parquet"
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Use another value of a session setting for a while."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _save_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt: str, mode: str, **options: str) -> None:
+    # By size alone, a small table with thousands of folders would be left to a single task.
+    with _setting(df.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
+        df.hint("rebalance", *partition_cols).write.format(fmt).mode(mode).options(**options).partitionBy(
+            *partition_cols
+        ).save(path)
+
+
 def layer_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -55,7 +80,10 @@ def read_layer(
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(path)
+    # Folders are listed by a task each unless told otherwise, and a task costs more than listing a folder.
+    cores = str(spark.sparkContext.defaultParallelism)
+    with _setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores):
+        return reader.load(path)
 
 
 def read_layer_or_empty(
@@ -70,28 +98,14 @@ def overwrite_partitioned(
     df: DataFrame, path: str, partition_cols: list[str], fmt: str = DEFAULT_FORMAT
 ) -> None:
     """Replace a whole table, partitioned by ``partition_cols``."""
-    (
-        df.hint("rebalance", *partition_cols)
-        .write.format(fmt)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*partition_cols)
-        .save(path)
-    )
+    _save_partitioned(df, path, partition_cols, fmt, "overwrite", partitionOverwriteMode="static")
 
 
 def replace_partitions(
     df: DataFrame, path: str, partition_cols: list[str], fmt: str = DEFAULT_FORMAT
 ) -> None:
     """Replace only the partitions that ``df`` has rows for (dynamic overwrite)."""
-    (
-        df.hint("rebalance", *partition_cols)
-        .write.format(fmt)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .save(path)
-    )
+    _save_partitioned(df, path, partition_cols, fmt, "overwrite", partitionOverwriteMode="dynamic")
 
 
 def empty_partitions(
@@ -113,9 +127,7 @@ def empty_partitions(
 def append_partitioned(
     df: DataFrame, path: str, partition_cols: list[str], fmt: str = DEFAULT_FORMAT
 ) -> None:
-    df.hint("rebalance", *partition_cols).write.format(fmt).mode("append").partitionBy(
-        *partition_cols
-    ).save(path)
+    _save_partitioned(df, path, partition_cols, fmt, "append")
 
 
 def overwrite_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:

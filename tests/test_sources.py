@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from skyledger.session import new_run_folder, shared_root
+from skyledger.sources import storage
 from skyledger.sources.tables import spread
 
 
@@ -20,3 +21,32 @@ def test_work_folders_sit_below_the_checkpoint_folder(spark):
     assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     a, b = new_run_folder(spark, "x"), new_run_folder(spark, "x")
     assert a.startswith(root + "/") and b.startswith(root + "/") and a != b
+
+
+def _folders(spark, tmp_path, count):
+    rows = spark.range(count).selectExpr("id", "concat('city ', id) AS city_name")
+    storage.overwrite_partitioned(rows, str(tmp_path / "t"), ["city_name"])
+    return rows, tmp_path / "t"
+
+
+def test_small_table_with_many_folders_is_written_by_several_tasks(spark, tmp_path):
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    rows, path = _folders(spark, tmp_path, 400)
+    writers = {f.name.split("-")[1] for f in path.glob("city_name=*/part-*")}
+    assert len(writers) > 1
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.minPartitionSize") == before
+    stored = storage.read_layer(spark, str(path), rows.schema)
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_folders_are_listed_by_few_tasks(spark, tmp_path):
+    rows, path = _folders(spark, tmp_path, 60)
+    context = spark.sparkContext
+    context.setJobGroup("listing", "read a table with many folders")
+    try:
+        storage.read_layer(spark, str(path), rows.schema)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
+    assert sum(status.getStageInfo(s).numTasks for s in stages) <= context.defaultParallelism
