@@ -230,7 +230,8 @@ class Refresher:
         """
         t = self.t
         with storage.Scratch(self.spark, t.root) as scratch:
-            parsed = scratch.save(bronze.parse_objects(landing))
+            # New objects often lie together in few files, which would leave their parsing to few tasks.
+            parsed = scratch.save(bronze.parse_objects(landing.hint("rebalance")))
             new_rows = _accepted(parsed)
             storage.append_table(new_rows.select("ingest_date", "city_id").distinct(), t.path("touched"), t.fmt)
             stored = _on_days(self.bronze().select("ingest_date", "source_file"), new_rows).select("source_file")
