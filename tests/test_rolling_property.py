@@ -31,7 +31,9 @@ def exact(frame: list[float]) -> tuple[float, float | None, float]:
     if len(x) == 1:
         return float(mean), None, 0.0
     variance = sum((v - mean) ** 2 for v in x) / (len(x) - 1)
-    return float(mean), sqrt(variance), float(x[-1] - mean) / sqrt(variance) if variance else 0.0
+    deviation = sqrt(variance)
+    # The deviation of tiny values can be too small for a double.
+    return float(mean), deviation, float(x[-1] - mean) / deviation if deviation else 0.0
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
