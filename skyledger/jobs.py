@@ -339,13 +339,13 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_publish(spark: SparkSession, folder: str) -> DataFrame:
     refresher = Refresher(spark, new_run_folder(spark, "publish"), publish=False)
-    refresher.full_refresh(_landing(spark, folder))
+    refresher.rebuild(_landing(spark, folder))
     return refresher.publish()
 
 
 def catalog_tables(spark: SparkSession, folder: str) -> DataFrame:
     refresher = Refresher(spark, new_run_folder(spark, "catalog"))
-    refresher.full_refresh(_landing(spark, folder))
+    refresher.rebuild(_landing(spark, folder))
     return catalog.published_tables(spark)
 
 
@@ -357,7 +357,7 @@ def late_arrival_refresh(spark: SparkSession, folder: str, cutoff: str = LATE_CU
     objects = _landing(spark, folder)
     refresher = Refresher(spark, new_run_folder(spark, "late"))
     at = F.to_timestamp(F.lit(cutoff))
-    refresher.full_refresh(objects.filter(F.col("landed_at") < at))
+    refresher.rebuild(objects.filter(F.col("landed_at") < at))
     refresher.apply_new_objects(objects.filter(F.col("landed_at") >= at))
     return refresher.anomalies()
 
@@ -392,14 +392,14 @@ def landing_archive(spark: SparkSession, folder: str) -> DataFrame:
 def dead_letter_recovery(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the layers, then bring readings back that a faulty one of the same minute had hidden."""
     refresher = Refresher(spark, new_run_folder(spark, "recovery"), publish=False)
-    refresher.full_refresh(_landing(spark, folder))
+    refresher.rebuild(_landing(spark, folder))
     return refresher.add_readings(recovery.hidden_readings(refresher.bronze(), refresher.dead_letter()), "recovered")
 
 
 def historical_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the layers, then fill minutes without a valid reading from stored provider responses."""
     refresher = Refresher(spark, new_run_folder(spark, "backfill"), publish=False)
-    refresher.full_refresh(_landing(spark, folder))
+    refresher.rebuild(_landing(spark, folder))
     readings, _ = polling.flatten_responses(tables.api_responses(spark, folder), tables.stations(spark, folder))
     # Keys by the time of the reading are the same in every run.
     past = Layers(polling.landing_objects(readings, F.col("event_timestamp"))).silver
@@ -419,5 +419,5 @@ def poll_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     readings, _ = polling.flatten_responses(tables.api_responses(spark, folder), tables.stations(spark, folder))
     landing.write_objects(polling.landing_objects(readings), f"{root}/landing").count()
     refresher = Refresher(spark, f"{root}/tables")
-    refresher.full_refresh(landing.read_folder(spark, f"{root}/landing"))
+    refresher.rebuild(landing.read_folder(spark, f"{root}/landing"))
     return refresher.anomalies()

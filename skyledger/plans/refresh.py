@@ -1,13 +1,16 @@
 """Building and maintaining the stored layers.
 
-``full_refresh`` rebuilds every table from the landing objects, in layer
-order, reading each layer back from storage before deriving the next so
-lineage stays short and no table is ever overwritten while it is read.
+``rebuild`` writes every table anew from the landing objects, in layer order.
+Tables have a folder for each day and name, and with many stations listing and
+opening these folders takes longer than reading the rows.  Each layer is
+therefore also kept in a few large files for the time of the run, and the next
+one is derived from those, so no table is ever overwritten while it is read.
 
 ``ingest_bronze`` appends objects that land later and notes the stations and days they touch in the table
 ``touched``.  ``refresh_layers`` then brings the other tables up to date, recomputing only what these can change:
 
-* silver and dead-letter partitions, one for each day and name that a touched station uses on a touched day;
+* silver partitions, one for each day and name that a touched station uses on a touched day;
+* the dead letters of touched days: they are few, so a day's are stored together;
 * hourly rows and anomaly flags of the names and stations in them (a reading shifts the rolling baseline of up
   to 1,440 later readings of its station);
 * the snapshot, from each station's last day.
@@ -45,6 +48,7 @@ from skyledger.sources import storage
 
 BRONZE_PARTITIONS = ["ingest_date", "city_name"]
 SILVER_PARTITIONS = ["ingest_date", "city_name"]
+DEAD_LETTER_PARTITIONS = ["ingest_date"]
 GOLD_PARTITIONS = ["city_name"]
 _TOUCHED = "ingest_date date, city_id string"
 
@@ -125,36 +129,42 @@ class Refresher:
     # full rebuild ------------------------------------------------------------
     def full_refresh(self, landing: DataFrame) -> DataFrame:
         """Rebuild every layer from ``landing`` and publish gold; returns row counts."""
+        self.rebuild(landing)
+        return self.layer_counts()
+
+    def rebuild(self, landing: DataFrame) -> None:
+        """Rebuild every layer from ``landing`` and publish gold."""
         t = self.t
         with storage.Scratch(self.spark, t.root) as scratch:
             parsed = scratch.save(bronze.parse_objects(landing))
-            storage.overwrite_partitioned(_accepted(parsed), t.path("bronze"), BRONZE_PARTITIONS, t.fmt)
+            rows = _accepted(parsed)
+            storage.overwrite_partitioned(rows.distinct(), t.path("bronze"), BRONZE_PARTITIONS, t.fmt)
             storage.overwrite_table(_rejected(parsed), t.path("rejects"), t.fmt)
-        self._rebuild_from_bronze()
-        return self.layer_counts()
+            self._rebuild_from_bronze(rows)
 
-    def _rebuild_from_bronze(self) -> None:
+    def _rebuild_from_bronze(self, rows: DataFrame) -> None:
+        """Rebuild the layers after bronze from its rows; copies among them change nothing."""
         t = self.t
         with storage.Scratch(self.spark, t.root) as scratch:
-            kept = scratch.save(silver.validated(dedup.minute_winners(self.bronze()), self.cfg))
-            storage.overwrite_partitioned(silver.silver_rows(kept), t.path("silver"), SILVER_PARTITIONS, t.fmt)
-            storage.overwrite_partitioned(silver.dead_letter_rows(kept), t.path("dead_letter"), SILVER_PARTITIONS, t.fmt)
-        self._rebuild_gold()
-
-    def _rebuild_gold(self) -> None:
+            kept = scratch.save(silver.validated(dedup.minute_winners(rows), self.cfg))
+            s = silver.silver_rows(kept)
+            storage.overwrite_partitioned(s, t.path("silver"), SILVER_PARTITIONS, t.fmt)
+            storage.overwrite_partitioned(silver.dead_letter_rows(kept), t.path("dead_letter"), DEAD_LETTER_PARTITIONS, t.fmt)
+            self._rebuild_gold(s)
+
+    def _rebuild_gold(self, s: DataFrame) -> None:
+        """Rebuild gold from all rows of silver, which are read several times."""
         t = self.t
-        s = self.silver()
         storage.overwrite_partitioned(hourly.hourly_rollup(s), t.path("hourly"), GOLD_PARTITIONS, t.fmt)
         storage.overwrite_partitioned(
             anomalies.flag_anomalies(s, self.cfg.anomaly), t.path("anomalies"), GOLD_PARTITIONS, t.fmt
         )
-        self._finish()
+        self._finish(s, s)
 
-    def _finish(self) -> None:
-        """Rebuild the snapshot, publish gold and forget what was touched."""
-        s = self.silver()
+    def _finish(self, s: DataFrame, days: DataFrame) -> None:
+        """Rebuild the snapshot, publish gold and forget what was touched.  ``days`` has each station's days."""
         # Only each station's last day is read whole.
-        last_days = s.groupBy("city_id").agg(F.max("ingest_date").alias("ingest_date"))
+        last_days = days.groupBy("city_id").agg(F.max("ingest_date").alias("ingest_date"))
         latest = snapshot.latest_per_station(s.join(last_days, ["city_id", "ingest_date"], "left_semi"))
         storage.overwrite_table(latest.select(*SNAPSHOT_COLUMNS), self.t.path("snapshot"), self.t.fmt)
         if self.publish_gold:
@@ -204,20 +214,22 @@ class Refresher:
         that rebuilds their partitions leaves them out; call this again afterwards.
         """
         path = self.t.path(name)
-        before = storage.read_layer_or_empty(self.spark, path, rows.schema, self.t.fmt).select("source_file")
-        known = before.union(self.silver().select("source_file"))
-        storage.append_table(rows.join(known, "source_file", "left_anti").select(*rows.columns), path, self.t.fmt)
-        stored = storage.read_layer(self.spark, path, rows.schema, self.t.fmt)
-        fresh = stored.select(*SILVER_COLUMNS).join(self.silver().select("source_file"), "source_file", "left_anti")
-        storage.append_partitioned(fresh.select(*SILVER_COLUMNS), self.t.path("silver"), SILVER_PARTITIONS, self.t.fmt)
-        self._rebuild_gold()
+        with storage.Scratch(self.spark, self.t.root) as scratch:
+            s = scratch.save(self.silver())
+            before = storage.read_layer_or_empty(self.spark, path, rows.schema, self.t.fmt).select("source_file")
+            known = before.union(s.select("source_file"))
+            storage.append_table(rows.join(known, "source_file", "left_anti").select(*rows.columns), path, self.t.fmt)
+            stored = storage.read_layer(self.spark, path, rows.schema, self.t.fmt)
+            fresh = stored.join(s.select("source_file"), "source_file", "left_anti").select(*SILVER_COLUMNS)
+            storage.append_partitioned(fresh, self.t.path("silver"), SILVER_PARTITIONS, self.t.fmt)
+            self._rebuild_gold(s.union(fresh))
         return stored
 
     # incremental -------------------------------------------------------------
     def apply_new_objects(self, landing: DataFrame) -> None:
         """Absorb newly landed objects into every layer (see the module notes)."""
         if not storage.layer_exists(self.spark, self.t.path("bronze")):
-            self.full_refresh(landing)
+            self.rebuild(landing)
             return
         self.ingest_bronze(landing)
         self.refresh_layers()
@@ -232,7 +244,7 @@ class Refresher:
         with storage.Scratch(self.spark, t.root) as scratch:
             # New objects often lie together in few files, which would leave their parsing to few tasks.
             parsed = scratch.save(bronze.parse_objects(landing.hint("rebalance")))
-            new_rows = _accepted(parsed)
+            new_rows = _accepted(parsed).distinct()
             storage.append_table(new_rows.select("ingest_date", "city_id").distinct(), t.path("touched"), t.fmt)
             stored = _on_days(self.bronze().select("ingest_date", "source_file"), new_rows).select("source_file")
             storage.append_partitioned(
@@ -246,32 +258,32 @@ class Refresher:
         """Bring every layer after bronze up to date with the rows that ``ingest_bronze`` has added."""
         t = self.t
         if not storage.layer_exists(self.spark, t.path("snapshot")):
-            self._rebuild_from_bronze()
+            self._rebuild_from_bronze(self.bronze())
             return
         touched = self._read("touched", struct_of([("ingest_date", "date"), ("city_id", "string")]), ["ingest_date", "city_id"])
         if touched.isEmpty():
             return
         with storage.Scratch(self.spark, t.root) as scratch:
-            # The partitions that touched stations use on touched days, and all stations with readings in these.
-            days = _on_days(self.bronze(), touched)
-            parts = scratch.save(_matching(days, touched, ["ingest_date", "city_id"]).select(*SILVER_PARTITIONS).distinct())
-            stations = scratch.save(_matching(days, parts, SILVER_PARTITIONS).select("ingest_date", "city_id").distinct())
-            winners = dedup.minute_winners(_matching(days, stations, ["ingest_date", "city_id"]))
-            kept = scratch.save(_matching(silver.validated(winners, self.cfg), parts, SILVER_PARTITIONS))
-            self._replace("silver", silver.silver_rows(kept), SILVER_PARTITIONS, parts)
-            self._replace("dead_letter", silver.dead_letter_rows(kept), SILVER_PARTITIONS, parts)
+            days = scratch.save(_on_days(self.bronze(), touched))
+            kept = scratch.save(silver.validated(dedup.minute_winners(days), self.cfg))
+            # The partitions that touched stations use on touched days.  Silver has no reading without a day or name.
+            parts = _matching(days, touched, ["ingest_date", "city_id"]).select(*SILVER_PARTITIONS).dropna().distinct()
+            parts = scratch.save(parts)
+            self._replace("silver", silver.silver_rows(_matching(kept, parts, SILVER_PARTITIONS)), SILVER_PARTITIONS, parts)
+            self._replace("dead_letter", silver.dead_letter_rows(kept), DEAD_LETTER_PARTITIONS,
+                          days.select(*DEAD_LETTER_PARTITIONS).distinct())
 
             s = self.silver()
-            ids = stations.select("city_id").distinct()
-            names = parts.select("city_name").distinct()
-            hours = scratch.save(hourly.hourly_rollup(_matching(s, names, GOLD_PARTITIONS)))
-            self._replace("hourly", hours, GOLD_PARTITIONS, names)
+            uses = scratch.save(s.groupBy("city_name", "city_id").agg(F.max("ingest_date").alias("ingest_date")))
             # Every name that these stations use, on any day, and the whole history of all stations with such a name.
-            names = scratch.save(_matching(s, ids, ["city_id"]).select("city_name").union(names).distinct())
-            histories = _matching(s, _matching(s, names, GOLD_PARTITIONS).select("city_id").distinct(), ["city_id"])
+            changed = parts.select("city_name").distinct()
+            names = scratch.save(_matching(uses, touched, ["city_id"]).select("city_name").union(changed).distinct())
+            histories = scratch.save(_matching(s, _matching(uses, names, GOLD_PARTITIONS).select("city_id").distinct(), ["city_id"]))
+            hours = scratch.save(hourly.hourly_rollup(_matching(histories, changed, GOLD_PARTITIONS)))
+            self._replace("hourly", hours, GOLD_PARTITIONS, changed)
             scored = _matching(anomalies.flag_anomalies(histories, self.cfg.anomaly), names, GOLD_PARTITIONS)
             self._replace("anomalies", scratch.save(scored), GOLD_PARTITIONS, names)
-        self._finish()
+            self._finish(s, uses)
 
     def _replace(self, name: str, rows: DataFrame, columns: list[str], parts: DataFrame) -> None:
         """Replace the partitions ``parts`` of a table by ``rows``, a stored table; those without rows become empty."""
@@ -279,12 +291,14 @@ class Refresher:
         left = rows.select(*columns).distinct()
         emptied = parts.join(left, _null_safe(parts, left, columns), "left_anti")
         storage.replace_partitions(rows, path, columns, self.t.fmt)
-        storage.empty_partitions(self.spark, path, emptied, rows.schema, self.t.fmt)
+        if not emptied.isEmpty():  # looking for their files opens the whole table
+            storage.empty_partitions(self.spark, path, emptied, rows.schema, self.t.fmt)
 
 
 def _accepted(parsed: DataFrame) -> DataFrame:
+    """The bronze rows among parsed objects; a key listed twice gives two copies."""
     rows = parsed.filter(F.col("reject_reason").isNull()).withColumn("source_file", F.col("object_key"))
-    return bronze.with_partition_columns(rows).select(*BRONZE_COLUMNS).distinct()
+    return bronze.with_partition_columns(rows).select(*BRONZE_COLUMNS)
 
 
 def _rejected(parsed: DataFrame) -> DataFrame:

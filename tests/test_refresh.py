@@ -154,3 +154,20 @@ def test_filters_reach_the_scans(spark, sf_small):
         F.col("landed_at") >= F.to_timestamp(F.lit("2026-02-12 00:00:00"))
     )
     assert "PushedFilters: [IsNotNull(landed_at), GreaterThanOrEqual(landed_at" in late._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tables_with_many_folders_are_seldom_opened(spark, sf_small, monkeypatch):
+    from skyledger.sources import storage
+
+    opened = []
+    read = storage.read_layer
+    monkeypatch.setattr(storage, "read_layer", lambda spark, path, *rest: opened.append(path.split("/")[-1]) or read(spark, path, *rest))
+    landing = tables.landing_files(spark, sf_small)
+    cut = F.to_timestamp(F.lit("2026-02-12 00:00:00"))
+    r = Refresher(spark, _root(spark, "opened"), publish=False)
+    r.rebuild(landing.filter(F.col("landed_at") < cut))
+    assert opened == []
+    r.apply_new_objects(landing.filter(F.col("landed_at") >= cut))
+    assert opened.count("silver") <= 2 and opened.count("bronze") <= 2
+    stored = r.dead_letter().select("ingest_date", F.input_file_name().alias("file")).distinct().collect()
+    assert {row.file.split("/")[-2].split("=")[0] for row in stored} == {"ingest_date"}
