@@ -390,9 +390,9 @@ def landing_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dead_letter_recovery(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the layers, then bring readings back that a faulty one of the same minute had hidden."""
+    """Rebuild silver, bring readings back that a faulty one of the same minute had hidden, and build gold with them."""
     refresher = Refresher(spark, new_run_folder(spark, "recovery"), publish=False)
-    refresher.rebuild(_landing(spark, folder))
+    refresher.rebuild(_landing(spark, folder), gold=False)
     return refresher.add_readings(recovery.hidden_readings(refresher.bronze(), refresher.dead_letter()), "recovered")
 
 

@@ -132,17 +132,20 @@ class Refresher:
         self.rebuild(landing)
         return self.layer_counts()
 
-    def rebuild(self, landing: DataFrame) -> None:
-        """Rebuild every layer from ``landing`` and publish gold."""
+    def rebuild(self, landing: DataFrame, gold: bool = True) -> None:
+        """Rebuild every layer from ``landing`` and publish gold.
+
+        Without ``gold`` it ends with silver: for callers that then add readings, which builds gold from all of them.
+        """
         t = self.t
         with storage.Scratch(self.spark, t.root) as scratch:
             parsed = scratch.save(bronze.parse_objects(landing))
             rows = _accepted(parsed)
             storage.overwrite_partitioned(rows.distinct(), t.path("bronze"), BRONZE_PARTITIONS, t.fmt)
             storage.overwrite_table(_rejected(parsed), t.path("rejects"), t.fmt)
-            self._rebuild_from_bronze(rows)
+            self._rebuild_from_bronze(rows, gold)
 
-    def _rebuild_from_bronze(self, rows: DataFrame) -> None:
+    def _rebuild_from_bronze(self, rows: DataFrame, gold: bool = True) -> None:
         """Rebuild the layers after bronze from its rows; copies among them change nothing."""
         t = self.t
         with storage.Scratch(self.spark, t.root) as scratch:
@@ -150,7 +153,8 @@ class Refresher:
             s = silver.silver_rows(kept)
             storage.overwrite_partitioned(s, t.path("silver"), SILVER_PARTITIONS, t.fmt)
             storage.overwrite_partitioned(silver.dead_letter_rows(kept), t.path("dead_letter"), DEAD_LETTER_PARTITIONS, t.fmt)
-            self._rebuild_gold(s)
+            if gold:
+                self._rebuild_gold(s)
 
     def _rebuild_gold(self, s: DataFrame) -> None:
         """Rebuild gold from all rows of silver, which are read several times."""

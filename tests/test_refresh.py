@@ -171,3 +171,18 @@ def test_tables_with_many_folders_are_seldom_opened(spark, sf_small, monkeypatch
     assert opened.count("silver") <= 2 and opened.count("bronze") <= 2
     stored = r.dead_letter().select("ingest_date", F.input_file_name().alias("file")).distinct().collect()
     assert {row.file.split("/")[-2].split("=")[0] for row in stored} == {"ingest_date"}
+
+
+def test_gold_is_built_once_when_readings_are_added(spark, sf_small, monkeypatch):
+    from skyledger.operators import anomalies, hourly
+
+    built = []
+    for module, name in ((anomalies, "flag_anomalies"), (hourly, "hourly_rollup")):
+        make = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *args, name=name, make=make: built.append(name) or make(*args))
+    added = jobs.dead_letter_recovery(spark, sf_small)
+    root = added.inputFiles()[0].removeprefix("file://").split("/recovered/")[0]
+    assert sorted(built) == ["flag_anomalies", "hourly_rollup"]
+    r = Refresher(spark, root, publish=False)
+    assert r.anomalies().count() == r.silver().count() == r.hourly().agg(F.sum("reading_count")).first()[0]
+    assert added.join(r.anomalies(), "source_file", "left_anti").isEmpty()
