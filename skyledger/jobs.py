@@ -397,9 +397,9 @@ def dead_letter_recovery(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def historical_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the layers, then fill minutes without a valid reading from stored provider responses."""
+    """Rebuild silver, fill minutes without a valid reading from stored provider responses, and build gold with them."""
     refresher = Refresher(spark, new_run_folder(spark, "backfill"), publish=False)
-    refresher.rebuild(_landing(spark, folder))
+    refresher.rebuild(_landing(spark, folder), gold=False)
     readings, _ = polling.flatten_responses(tables.api_responses(spark, folder), tables.stations(spark, folder))
     # Keys by the time of the reading are the same in every run.
     past = Layers(polling.landing_objects(readings, F.col("event_timestamp"))).silver
