@@ -50,7 +50,7 @@ BRONZE_PARTITIONS = ["ingest_date", "city_name"]
 SILVER_PARTITIONS = ["ingest_date", "city_name"]
 DEAD_LETTER_PARTITIONS = ["ingest_date"]
 GOLD_PARTITIONS = ["city_name"]
-_TOUCHED = "ingest_date date, city_id string"
+TOUCHED_SCHEMA = struct_of([("ingest_date", "date"), ("city_id", "string")])
 
 SILVER_SCHEMA = struct_of(BRONZE_FIELDS + ENRICHMENT_FIELDS)
 DEAD_LETTER_SCHEMA = struct_of(BRONZE_FIELDS + [("is_valid", "boolean")] + ENRICHMENT_FIELDS)
@@ -173,7 +173,7 @@ class Refresher:
         storage.overwrite_table(latest.select(*SNAPSHOT_COLUMNS), self.t.path("snapshot"), self.t.fmt)
         if self.publish_gold:
             self.publish()
-        storage.overwrite_table(self.spark.createDataFrame([], _TOUCHED), self.t.path("touched"), self.t.fmt)
+        storage.overwrite_table(storage.no_rows(self.spark, TOUCHED_SCHEMA), self.t.path("touched"), self.t.fmt)
 
     def publish(self) -> DataFrame:
         return catalog.publish(
@@ -264,7 +264,7 @@ class Refresher:
         if not storage.layer_exists(self.spark, t.path("snapshot")):
             self._rebuild_from_bronze(self.bronze())
             return
-        touched = self._read("touched", struct_of([("ingest_date", "date"), ("city_id", "string")]), ["ingest_date", "city_id"])
+        touched = self._read("touched", TOUCHED_SCHEMA, TOUCHED_SCHEMA.fieldNames())
         if touched.isEmpty():
             return
         with storage.Scratch(self.spark, t.root) as scratch:

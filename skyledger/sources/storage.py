@@ -23,6 +23,10 @@ from pyspark.sql import types as T
 
 DEFAULT_FORMAT = "parquet"
 
+#: Hadoop's plain access to local disks.  The default one adds a checksum file to every file, and without Hadoop's native library
+#: setting each file's permissions takes a process of its own.  Parquet pages have checksums already.  Other storage is unaffected.
+_PLAIN_LOCAL_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
@@ -36,6 +40,9 @@ def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
 
 
 def _save_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt: str, mode: str, **options: str) -> None:
+    # A session's own choice of local file access stays.
+    if fmt == "parquet" and df.sparkSession.sparkContext._jsc.hadoopConfiguration().get("fs.file.impl") is None:
+        options |= _PLAIN_LOCAL_FILES
     # By size alone, a small table with thousands of folders would be left to a single task.
     with _setting(df.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
         df.hint("rebalance", *partition_cols).write.format(fmt).mode(mode).options(**options).partitionBy(
@@ -43,6 +50,11 @@ def _save_partitioned(df: DataFrame, path: str, partition_cols: list[str], fmt:
         ).save(path)
 
 
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty DataFrame that Spark plans itself: one made from a Python list starts Python on every core when written."""
+    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+
+
 def layer_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -91,7 +103,7 @@ def read_layer_or_empty(
 ) -> DataFrame:
     if layer_exists(spark, path):
         return read_layer(spark, path, schema, fmt)
-    return spark.createDataFrame([], schema)
+    return no_rows(spark, schema)
 
 
 def overwrite_partitioned(
@@ -118,7 +130,7 @@ def empty_partitions(
     stored = read_layer(spark, path, schema, fmt).select(*parts.columns, F.col("_metadata.file_path").alias("_file"))
     same = [stored[c].eqNullSafe(parts[c]) for c in parts.columns]
     jvm = spark.sparkContext._jvm
-    nothing = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name not in parts.columns]))
+    nothing = no_rows(spark, T.StructType([f for f in schema.fields if f.name not in parts.columns]))
     files = stored.join(parts, same, "left_semi").select("_file").distinct().toLocalIterator()
     for folder in {jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(r["_file"])).getParent().toString() for r in files}:
         nothing.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static").save(folder)

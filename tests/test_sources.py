@@ -50,3 +50,19 @@ def test_folders_are_listed_by_few_tasks(spark, tmp_path):
     status = context.statusTracker()
     stages = [s for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
     assert sum(status.getStageInfo(s).numTasks for s in stages) <= context.defaultParallelism
+
+
+def test_a_partition_folder_holds_data_files_only(spark, tmp_path):
+    rows, path = _folders(spark, tmp_path, 20)
+    storage.append_partitioned(rows, str(path), ["city_name"])
+    storage.replace_partitions(rows.filter("id < 5"), str(path), ["city_name"])
+    files = [f.name for f in path.glob("city_name=*/*")]
+    assert len(files) == 5 + 2 * 15 and all(name.startswith("part-") for name in files)
+    assert storage.read_layer(spark, str(path), rows.schema).count() == 35
+
+
+def test_an_absent_table_is_empty_without_python(spark, tmp_path):
+    schema = spark.range(1).selectExpr("id", "current_date() AS day", "'x' AS name").schema
+    none = storage.read_layer_or_empty(spark, str(tmp_path / "absent"), schema)
+    assert none.dtypes == [(f.name, f.dataType.simpleString()) for f in schema] and none.isEmpty()
+    assert "RDD" not in none._jdf.queryExecution().executedPlan().toString()
